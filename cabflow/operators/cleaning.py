@@ -60,8 +60,17 @@ def impute_passengers(c: str | Column, mean) -> Column:
     return F.when(c == 0, m).otherwise(c.cast(S.CLEAN_PASSENGERS))
 
 
-def repair_trips(typed: DataFrame, mean_passengers, mph: int = S.ASSUMED_MPH, diameter: float = S.EARTH_DIAMETER_KM) -> DataFrame:
-    """Apply the vendor, time, distance and passenger rules side by side."""
+def repair_trips(
+    typed: DataFrame,
+    mean_passengers,
+    mph: int = S.ASSUMED_MPH,
+    diameter: float = S.EARTH_DIAMETER_KM,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Apply the vendor, time, distance and passenger rules side by side.
+
+    ``keep`` names extra columns carried through unchanged.
+    """
     p, d, x = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"), F.col("trip_distance")
     repaired = {
         "vendor_id": default_vendor("vendor_id"),
@@ -72,7 +81,7 @@ def repair_trips(typed: DataFrame, mean_passengers, mph: int = S.ASSUMED_MPH, di
         ),
         "passenger_count": impute_passengers("passenger_count", mean_passengers),
     }
-    return typed.select(*[repaired.get(c, F.col(c)).alias(c) for c in S.TRIP_COLUMNS])
+    return typed.select(*[repaired.get(c, F.col(c)).alias(c) for c in S.TRIP_COLUMNS], *keep)
 
 
 def _missing_point(lon: str, lat: str) -> Column:
@@ -130,9 +139,15 @@ def dedupe_latest(trips: DataFrame) -> DataFrame:
     return latest_per_key(trips, S.NATURAL_KEY, version_order())
 
 
-def clean_trips(typed: DataFrame, mean_passengers, mph: int = S.ASSUMED_MPH, diameter: float = S.EARTH_DIAMETER_KM) -> DataFrame:
+def clean_trips(
+    typed: DataFrame,
+    mean_passengers,
+    mph: int = S.ASSUMED_MPH,
+    diameter: float = S.EARTH_DIAMETER_KM,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Repair, filter and deduplicate typed trips."""
-    repaired = repair_trips(typed, mean_passengers, mph, diameter)
+    repaired = repair_trips(typed, mean_passengers, mph, diameter, keep)
     # The empty-trip rule is not applied here: once the time repairs have run
     # neither time is NULL, so it cannot fire, and the pickup-point rule
     # already removes every row it would.

@@ -115,3 +115,18 @@ def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arriving_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load: trips, trips loaded more than a week after pickup, largest lag."""
     return history.late_arriving_trips(staged_trips(spark, data_dir))
+
+
+def pickup_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """k pickup hotspots (k-means over pickup points) with centres and trip counts."""
+    from cabflow.operators.learning import pickup_hotspots
+
+    return pickup_hotspots(spark, write_staging(spark, data_dir), k=k)
+
+
+def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned trip durations for raw trips missing a time, beside the 12 mph estimate."""
+    from cabflow.operators.learning import predict_missing_durations
+
+    staged = write_staging(spark, data_dir)
+    return predict_missing_durations(staged, _typed_stamped(spark, data_dir))
