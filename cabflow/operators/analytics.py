@@ -70,10 +70,11 @@ def hourly_pickup_profile(trips: DataFrame) -> DataFrame:
     Sentinel pickups are left out."""
     p = F.col("tpep_pickup_datetime")
     real = trips.filter(p != F.lit(S.SENTINEL_TIME).cast(T.TimestampNTZType()))
-    d = F.col("trip_distance")
+    d = F.when(F.col("trip_distance") >= 0, F.col("trip_distance"))
     return real.groupBy(iso_day_of_week(p).alias("iso_dow"), F.hour(p).cast(T.IntegerType()).alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.avg(F.when(d >= 0, d)).cast(T.DoubleType()).alias("avg_distance"),
+        # exact decimal sum, one division: no intermediate rounding of the mean
+        F.try_divide(F.sum(d).cast(T.DoubleType()), F.count(d).cast(T.DoubleType())).alias("avg_distance"),
     )
 
 
