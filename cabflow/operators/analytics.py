@@ -18,8 +18,9 @@ MONEY_TOTAL = T.DecimalType(20, 2)
 
 
 def _calendar(dim_date: DataFrame, *cols: str) -> DataFrame:
-    # One row per calendar day seen: bounded by the calendar, so broadcast.
-    return F.broadcast(dim_date.select("date_id", *cols))
+    # Joined after the fact is reduced per day; adaptive execution broadcasts
+    # it from its measured size.
+    return dim_date.select("date_id", *cols)
 
 
 def weekly_trips_by_vendor(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -41,8 +42,8 @@ def payment_mix_by_week(fact: DataFrame, dim_date: DataFrame, dim_payment_type:
         F.sum("fare_amount").alias("fare_total"),
         F.sum("tip_amount").alias("tip_total"),
     )
-    # The payment dimension holds one row per payment code seen: tiny.
-    names = F.broadcast(dim_payment_type.select(F.col("payment_type_id").alias("pt_id"), "payment_type_name"))
+    # Small in practice; adaptive execution broadcasts it from its measured size.
+    names = dim_payment_type.select(F.col("payment_type_id").alias("pt_id"), "payment_type_name")
     joined = daily.join(_calendar(dim_date, "year", "week"), "date_id").join(
         names, F.col("payment_type_id").eqNullSafe(F.col("pt_id")), "left"
     )

@@ -28,39 +28,50 @@ def daily_trip_counts(fact: DataFrame) -> DataFrame:
 
 
 def _calendar_side(dim_date: DataFrame) -> DataFrame:
-    # dim_date has one row per calendar day seen in the data, bounded by the
-    # calendar itself (at most 366 rows per year of data), so it is broadcast.
-    return F.broadcast(
-        dim_date.select("date_id", "date", "year", "month", "week", "week_start_date", "week_end_date")
-    )
+    # The fact side arrives already reduced to one row per day, so both join
+    # sides are small; adaptive execution turns the join into a broadcast from
+    # the measured sizes, without a hint that would trust an unbounded table.
+    return dim_date.select("date_id", "date", "year", "month", "week", "week_start_date", "week_end_date")
 
 
 def weekly_trip_counts(fact: DataFrame, dim_date: DataFrame, split_months: bool = True) -> DataFrame:
     """Trips per ISO week (and calendar month when ``split_months``), with the
     earliest date of each group for ordering. Trips whose date has no calendar
     row fall into one group with NULL attributes."""
-    daily = daily_trip_counts(fact)
-    joined = daily.join(_calendar_side(dim_date), "date_id", "left")
+    daily = daily_trip_counts(fact).join(_calendar_side(dim_date), "date_id", "left")
+    return _weekly(daily, split_months)
+
+
+def daily_counts_with_calendar(trips: DataFrame) -> DataFrame:
+    """Per pickup date of cleaned trips: trips with a trip key, and the calendar
+    attributes of the date, from a single aggregation of the trips.
+
+    When the fact and the calendar dimension are both derived from the same
+    trips, this equals the fact's daily counts joined to the calendar.
+    """
+    from cabflow import schemas as S
+    from cabflow.functions.calendar import date_key, pickup_date
+    from cabflow.operators.star import calendar_columns
+
+    keyed = F.lit(True)
+    for c in S.NATURAL_KEY:
+        keyed = keyed & F.col(c).isNotNull()
+    daily = trips.groupBy(pickup_date("tpep_pickup_datetime").alias("date")).agg(F.count_if(keyed).alias("trips"))
+    return daily.select(date_key("date").alias("date_id"), "date", *calendar_columns("date"), "trips")
+
+
+def _weekly(daily: DataFrame, split_months: bool) -> DataFrame:
     groups = [F.col("year").alias("year_num")]
     if split_months:
         groups.append(F.col("month").alias("month_num"))
     groups += [F.col("week").alias("week_num"), F.col("week_start_date"), F.col("week_end_date")]
-    return joined.groupBy(*groups).agg(
+    return daily.groupBy(*groups).agg(
         F.coalesce(F.sum("trips"), F.lit(0)).cast("bigint").alias("total_trips"),
         F.min("date").alias("first_date"),
     )
 
 
-def trip_volume_growth(fact: DataFrame, dim_date: DataFrame, split_months: bool = True) -> DataFrame:
-    """Weekly trips with week-over-week growth in percent.
-
-    Rows are ordered by ISO year, ISO week and the group's earliest date, NULLs
-    last; growth compares each row with the previous row in that order, so a
-    missing week is skipped over rather than filled. The window runs after the
-    aggregation, over one row per week (and month), so its single partition
-    stays small whatever the trip volume.
-    """
-    weekly = weekly_trip_counts(fact, dim_date, split_months)
+def growth_from_weekly(weekly: DataFrame, split_months: bool = True) -> DataFrame:
     order = [
         F.col("year_num").asc_nulls_last(),
         F.col("week_num").asc_nulls_last(),
@@ -73,3 +84,20 @@ def trip_volume_growth(fact: DataFrame, dim_date: DataFrame, split_months: bool
     out = with_prev.withColumn("wow_growth_rate", growth_rate("total_trips", "prev_week_trips")).orderBy(*order)
     cols = [c for c in GROWTH_COLUMNS if split_months or c != "month_num"]
     return out.select(*cols)
+
+
+def trip_volume_growth_from_trips(trips: DataFrame, split_months: bool = True) -> DataFrame:
+    """The weekly growth report straight from cleaned trips, in one pass over them."""
+    return growth_from_weekly(_weekly(daily_counts_with_calendar(trips), split_months), split_months)
+
+
+def trip_volume_growth(fact: DataFrame, dim_date: DataFrame, split_months: bool = True) -> DataFrame:
+    """Weekly trips with week-over-week growth in percent.
+
+    Rows are ordered by ISO year, ISO week and the group's earliest date, NULLs
+    last; growth compares each row with the previous row in that order, so a
+    missing week is skipped over rather than filled. The window runs after the
+    aggregation, over one row per week (and month), so its single partition
+    stays small whatever the trip volume.
+    """
+    return growth_from_weekly(weekly_trip_counts(fact, dim_date, split_months), split_months)

@@ -64,7 +64,7 @@ def build_fact_taxi_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_report(spark: SparkSession, trips: DataFrame, split_months: bool = True) -> DataFrame:
     """The weekly growth report over trips, published as a temporary view."""
-    report = reports.trip_volume_growth(star.fact_trips(trips), star.dim_date(trips), split_months)
+    report = reports.trip_volume_growth_from_trips(trips, split_months)
     if split_months:
         report.createOrReplaceTempView(S.GROWTH_VIEW)
     return report
@@ -73,8 +73,9 @@ def growth_report(spark: SparkSession, trips: DataFrame, split_months: bool = Tr
 def trip_volume_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly trips per ISO week and calendar month with week-over-week growth.
 
-    Fact and calendar are both derived from the same staged trips; the fact is
-    reduced to one row per day before it meets the calendar.
+    Fact rows and calendar rows would both be derived from the same staged
+    trips, so the report aggregates the trips once per day and attaches the
+    calendar to those daily rows.
     """
     return growth_report(spark, staged_trips(spark, data_dir), split_months=True)
 

@@ -23,8 +23,20 @@ def test_mark_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(created_timestamp), GreaterThan(created_timestamp" in plan
 
 
-def test_calendar_join_is_broadcast_after_daily_aggregation(spark, sf001):
-    report = star_jobs.trip_volume_growth(spark, sf001)
+def test_calendar_join_is_broadcast_after_daily_aggregation(spark, sf001, workdir):
+    from cabflow.operators import reports, star
+    from cabflow.sources.tables import write_table
+
+    trips = star_jobs.staged_trips(spark, sf001)
+    fact = write_table(star.fact_trips(trips), f"{workdir}/fact")
+    dim_date = write_table(star.dim_date(trips), f"{workdir}/dim_date")
+    report = reports.trip_volume_growth(fact, dim_date)
     report.collect()
     plan = plan_text(report)
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "BroadcastHashJoin" in plan
+    assert plan.index("BroadcastHashJoin") < plan.rindex("HashAggregate")
+
+
+def test_report_from_trips_shuffles_trips_once(spark, sf001):
+    plan = star_jobs.trip_volume_growth(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
