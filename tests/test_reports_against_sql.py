@@ -24,3 +24,10 @@ CASES = cases()
 def test_job_matches_sql(spark, sf01, name, job, sql):
     ok, detail = same_rows(job(spark, sf01), sf01, sql, ordered=(name == "top_routes"))
     assert ok, detail
+
+
+def test_quality_suite_matches_sql(spark, sf01):
+    from cabflow.plans import quality_sql
+
+    ok, detail = same_rows(quality_jobs.quality_test_suite(spark, sf01), sf01, quality_sql.QUALITY_TEST_SUITE_SQL)
+    assert ok, detail
