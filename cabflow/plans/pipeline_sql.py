@@ -216,3 +216,27 @@ REFRESH_STAR_SCHEMA_SQL = "WITH" + STAGED_TRIPS_CTE + FACT_CTE + "\nSELECT * FRO
 REBUILD_VS_INCREMENTAL_DIFF_SQL = (
     "SELECT CAST(NULL AS VARCHAR) AS dimension, CAST(NULL AS VARCHAR) AS key_value, CAST(NULL AS VARCHAR) AS side WHERE FALSE"
 )
+
+TRIP_VERSION_HISTORY_SQL = (
+    "WITH"
+    + cleaned("v_", "TRUE")
+    + f""",
+per_stamp AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, ROW_NUMBER() OVER (
+            PARTITION BY {KEY}, created_timestamp
+            ORDER BY total_amount DESC NULLS LAST,
+                     tpep_dropoff_datetime ASC NULLS LAST, trip_distance ASC NULLS LAST,
+                     passenger_count ASC NULLS LAST, dropoff_longitude ASC NULLS LAST,
+                     dropoff_latitude ASC NULLS LAST, ratecode_id ASC NULLS LAST,
+                     store_and_fwd_flag ASC NULLS LAST, payment_type ASC NULLS LAST,
+                     fare_amount ASC NULLS LAST, extra ASC NULLS LAST, mta_tax ASC NULLS LAST,
+                     tip_amount ASC NULLS LAST, tolls_amount ASC NULLS LAST,
+                     improvement_surcharge ASC NULLS LAST) AS rn
+        FROM v_repaired) WHERE rn = 1
+)
+SELECT {COLS}, created_timestamp AS valid_from,
+       LEAD(created_timestamp) OVER (PARTITION BY {KEY} ORDER BY created_timestamp) AS valid_to,
+       LEAD(created_timestamp) OVER (PARTITION BY {KEY} ORDER BY created_timestamp) IS NULL AS is_current
+FROM per_stamp"""
+)

@@ -2,13 +2,22 @@
 
 import pytest
 
-from cabflow.plans import landing_jobs, landing_sql, quality_jobs, raw_jobs, raw_sql, trip_reports, trip_reports_sql
+from cabflow.plans import (
+    landing_jobs,
+    landing_sql,
+    pipeline_sql,
+    quality_jobs,
+    raw_jobs,
+    raw_sql,
+    trip_reports,
+    trip_reports_sql,
+)
 from tests.duck import same_rows
 
 
 def cases():
     out = []
-    for jobs, sql in ((raw_jobs, raw_sql), (landing_jobs, landing_sql), (trip_reports, trip_reports_sql), (quality_jobs, trip_reports_sql)):
+    for jobs, sql in ((raw_jobs, raw_sql), (landing_jobs, landing_sql), (trip_reports, trip_reports_sql), (quality_jobs, trip_reports_sql), (trip_reports, pipeline_sql)):
         for name in sorted(dir(sql)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = name[:-4].lower()
