@@ -1,11 +1,11 @@
-"""Models learned from the cleaned trips with Spark ML (distributed fitting)."""
+"""Models learned from the cleaned trips: k-means hotspots (Spark ML) and trip pace."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from dataclasses import dataclass
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,16 +42,8 @@ def pickup_hotspots(spark: SparkSession, trips: DataFrame, k: int = 8, seed: int
     ).orderBy("cluster_id")
 
 
-def route_speed(trips: DataFrame) -> DataFrame:
-    """Mean observed speed per route (pickup and dropoff point), a learned feature."""
-    return trips.groupBy(*S.COORDINATES).agg(
-        (F.sum("trip_distance") * 60 / F.sum("trip_duration_minutes")).cast(T.DoubleType()).alias("route_mph"),
-        F.count(F.lit(1)).alias("route_trips"),
-    )
-
-
 def training_trips(staged: DataFrame) -> DataFrame:
-    """Trips with real times and a positive distance and duration."""
+    """Trips with real times and a positive distance and duration (under a day)."""
     sentinel = F.lit(S.SENTINEL_TIME).cast(T.TimestampNTZType())
     with_minutes = staged.withColumn(
         "trip_duration_minutes", trip_duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
@@ -62,44 +54,54 @@ def training_trips(staged: DataFrame) -> DataFrame:
         & (F.col("trip_distance") > 0)
         & (F.col("trip_duration_minutes") > 0)
         & (F.col("trip_duration_minutes") < 24 * 60)
-    )
+    ).withColumn("pace", F.col("trip_duration_minutes") / F.col("trip_distance").cast(T.DoubleType()))
+
+
+@dataclass
+class PaceModel:
+    """Minutes per mile learned from trips: per route when the route has at
+    least ``min_route_trips`` trips, else per hour of day, else overall.
+
+    Medians (approximate, merged map-side) minimise the absolute error of the
+    estimate and ignore the long tail of stuck meters.
+    """
+
+    by_route: DataFrame
+    by_hour: DataFrame
+    overall: float
 
 
-def fit_duration_model(train: DataFrame, routes: DataFrame):
-    """Linear model of minutes on distance, distance over the route's speed and hour of day."""
-    data = _features(train, routes, "tpep_pickup_datetime")
-    stages = [
-        OneHotEncoder(inputCols=["hour"], outputCols=["hour_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["distance", "route_minutes", "hour_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="trip_duration_minutes", regParam=0.01, maxIter=50),
-    ]
-    return Pipeline(stages=stages).fit(data)
-
-
-def _features(df: DataFrame, routes: DataFrame, time_col: str) -> DataFrame:
-    joined = df.join(routes, S.COORDINATES, "left")
-    mph = F.when(F.col("route_trips") >= 5, F.col("route_mph")).otherwise(F.lit(float(S.ASSUMED_MPH)))
-    mph = F.when(mph > 0, mph).otherwise(F.lit(float(S.ASSUMED_MPH)))
-    return joined.select(
-        "*",
-        F.col("trip_distance").cast(T.DoubleType()).alias("distance"),
-        (F.col("trip_distance").cast(T.DoubleType()) * 60 / mph).alias("route_minutes"),
-        F.coalesce(F.hour(F.col(time_col)), F.lit(0)).alias("hour"),
+def fit_pace_model(train: DataFrame, min_route_trips: int = 5) -> PaceModel:
+    by_route = (
+        train.groupBy(*S.COORDINATES)
+        .agg(F.percentile_approx("pace", 0.5, 1000).alias("route_pace"), F.count(F.lit(1)).alias("route_trips"))
+        .filter(F.col("route_trips") >= min_route_trips)
+        .drop("route_trips")
     )
+    by_hour = train.groupBy(F.hour("tpep_pickup_datetime").alias("hour")).agg(
+        F.percentile_approx("pace", 0.5, 1000).alias("hour_pace")
+    )
+    overall = train.agg(F.percentile_approx("pace", 0.5, 1000)).first()[0]
+    return PaceModel(by_route, by_hour, float(overall) if overall is not None else 60.0 / S.ASSUMED_MPH)
+
+
+def predict_minutes(df: DataFrame, model: PaceModel, time_col: str) -> DataFrame:
+    """Adds ``predicted_minutes`` (double) = distance x learned pace."""
+    # One row per hour of day: 24 rows at most.
+    hours = F.broadcast(model.by_hour)
+    joined = df.withColumn("hour", F.hour(F.col(time_col))).join(hours, "hour", "left").join(model.by_route, S.COORDINATES, "left")
+    pace = F.coalesce(F.col("route_pace"), F.col("hour_pace"), F.lit(model.overall))
+    return joined.withColumn("predicted_minutes", F.col("trip_distance").cast(T.DoubleType()) * pace)
 
 
 def predict_missing_durations(staged: DataFrame, typed: DataFrame) -> DataFrame:
     """For raw trips missing exactly one time but with a distance, the learned
     duration next to the fixed 12 mph estimate, and the repaired time."""
-    train = training_trips(staged)
-    routes = route_speed(train)
-    model = fit_duration_model(train, routes)
+    model = fit_pace_model(training_trips(staged))
     p, d, x = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"), F.col("trip_distance")
-    missing = typed.filter(x.isNotNull() & (x >= 0) & (p.isNull() != d.isNull()))
-    known_time = F.coalesce(p, d)
-    feats = _features(missing.withColumn("__known_time", known_time), routes, "__known_time")
-    scored = model.transform(feats)
-    minutes = F.greatest(F.round(F.col("prediction")), F.lit(0)).cast(T.IntegerType())
+    missing = typed.filter(x.isNotNull() & (x >= 0) & (p.isNull() != d.isNull())).withColumn("__known_time", F.coalesce(p, d))
+    scored = predict_minutes(missing, model, "__known_time")
+    minutes = F.greatest(F.round(F.col("predicted_minutes")), F.lit(0)).cast(T.IntegerType())
     interval = F.make_dt_interval(F.lit(0), F.lit(0), minutes)
     return scored.select(
         *S.NATURAL_KEY,
@@ -110,3 +112,20 @@ def predict_missing_durations(staged: DataFrame, typed: DataFrame) -> DataFrame:
         F.when(p.isNull(), d - interval).otherwise(p).alias("predicted_pickup"),
         F.when(d.isNull(), p + interval).otherwise(d).alias("predicted_dropoff"),
     )
+
+
+def duration_holdout_error(staged: DataFrame, test_fraction: float = 0.2, seed: int = 11) -> DataFrame:
+    """Mean absolute error in minutes, on held-out trips, of the learned pace
+    model and of the fixed 12 mph estimate. The split hashes the trip key, so
+    it is reproducible and independent of partitioning."""
+    data = training_trips(staged)
+    draw = F.pmod(F.xxhash64(*[F.col(c) for c in S.NATURAL_KEY], F.lit(seed)), F.lit(1000))
+    train = data.filter(draw >= int(test_fraction * 1000))
+    test = data.filter(draw < int(test_fraction * 1000))
+    scored = predict_minutes(test, fit_pace_model(train), "tpep_pickup_datetime")
+    fixed = F.round(F.col("trip_distance") * 5, 0).cast(T.DoubleType())
+    return scored.agg(
+        F.avg(F.abs(F.col("predicted_minutes") - F.col("trip_duration_minutes"))).alias("model_mae"),
+        F.avg(F.abs(fixed - F.col("trip_duration_minutes"))).alias("fixed_speed_mae"),
+        F.count(F.lit(1)).alias("test_trips"),
+    )

@@ -125,7 +125,8 @@ def pickup_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> D
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learned trip durations for raw trips missing a time, beside the 12 mph estimate."""
+    """Durations from learned pace (per route, hour of day, overall) for raw trips
+    missing a time, beside the 12 mph estimate."""
     from cabflow.operators.learning import predict_missing_durations
 
     staged = write_staging(spark, data_dir)
