@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cabflow import schemas as S
 from cabflow.operators import cleaning, incremental, star
-from cabflow.session import configure
+from cabflow.session import configure, new_work_dir
 from cabflow.sources.tables import write_table
 
 
@@ -42,14 +42,35 @@ def staging_increment(raw: DataFrame, previous: DataFrame | None) -> tuple[DataF
     return cleaning.clean_trips(typed, mean), mean
 
 
+def materialize(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Write an increment once to the shared work area and return it with its
+    row count (read from the written files' metadata)."""
+    written = write_table(df, new_work_dir(spark, label))
+    return written, written.count()
+
+
+def apply_increment(
+    spark: SparkSession, previous: DataFrame | None, increment: DataFrame, keys: list[str], out_path: str, null_safe: bool = True
+) -> DataFrame:
+    """Upsert a (written) increment into the previous state and write the next state."""
+    inc, n = materialize(spark, increment, "increment")
+    if previous is None:
+        return write_table(inc, out_path)
+    nxt = incremental.upsert(previous.select(*inc.columns), inc, keys, null_safe=null_safe, increment_rows=n)
+    return write_table(nxt.select(*inc.columns), out_path)
+
+
 def update_staging(spark: SparkSession, raw: DataFrame, previous_path: str | None, out_path: str) -> DataFrame:
     """Clean raw rows loaded after staging's mark and upsert them by natural key
-    (NULL key parts equal). Writes the next staging table to ``out_path``."""
+    (NULL key parts equal). Writes the next staging table to ``out_path``.
+
+    The increment is cleaned and written once; if it is small its keys are
+    broadcast, so the existing staging table is read once and never shuffled.
+    """
     configure(spark)
     previous = read_if_exists(spark, previous_path)
     increment, _ = staging_increment(raw, previous)
-    nxt = incremental.upsert(previous.select(*S.TRIP_COLUMNS) if previous is not None else None, increment, S.NATURAL_KEY)
-    return write_table(nxt.select(*S.TRIP_COLUMNS), out_path)
+    return apply_increment(spark, previous, increment.select(*S.TRIP_COLUMNS), S.NATURAL_KEY, out_path)
 
 
 def update_core(spark: SparkSession, staging: DataFrame, previous_path: str | None, out_path: str) -> DataFrame:
@@ -59,8 +80,7 @@ def update_core(spark: SparkSession, staging: DataFrame, previous_path: str | No
     previous = read_if_exists(spark, previous_path)
     mark = incremental.high_water_mark(previous)
     increment = incremental.rows_after_mark(staging.select(*S.TRIP_COLUMNS), mark)
-    nxt = incremental.upsert(previous.select(*S.TRIP_COLUMNS) if previous is not None else None, increment, S.NATURAL_KEY)
-    return write_table(nxt.select(*S.TRIP_COLUMNS), out_path)
+    return apply_increment(spark, previous, increment, S.NATURAL_KEY, out_path)
 
 
 STAR_BUILDERS = {
@@ -92,14 +112,16 @@ def refresh_star(
     marks = {name: incremental.high_water_mark(df, "updated_ts") for name, df in prev.items()}
     oldest = None if any(m is None for m in marks.values()) else min(marks.values())
     increment = write_table(incremental.rows_after_mark(core.select(*S.TRIP_COLUMNS), oldest), work_path)
+    # Every builder emits at most one row per increment row: a proven bound.
+    bound = increment.count()
     result = {}
     for name, builder in STAR_BUILDERS.items():
         rows = builder(incremental.rows_after_mark(increment, marks[name]))
         target = prev[name]
         if name == S.FACT_TRIPS:
-            nxt = incremental.upsert(target, rows, ["trip_id"], null_safe=False)
+            nxt = incremental.upsert(target, rows, ["trip_id"], null_safe=False, increment_rows=bound)
         else:
-            nxt = incremental.upsert(target, rows, [star.DIM_KEYS[name]], null_safe=True)
+            nxt = incremental.upsert(target, rows, [star.DIM_KEYS[name]], null_safe=True, increment_rows=bound)
         result[name] = write_table(nxt.select(*rows.columns), out[name])
     return result
 
@@ -135,6 +157,7 @@ def replay_loads(
             previous.select(*S.TRIP_COLUMNS) if previous is not None else None,
             increment.select(*S.TRIP_COLUMNS),
             S.NATURAL_KEY,
+            increment_rows=increment.count(),
         )
         current = write_table(nxt.select(*S.TRIP_COLUMNS), path)
         previous_path = path

@@ -40,3 +40,12 @@ def test_calendar_join_is_broadcast_after_daily_aggregation(spark, sf001, workdi
 def test_report_from_trips_shuffles_trips_once(spark, sf001):
     plan = star_jobs.trip_volume_growth(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
+
+
+def test_small_increment_keys_are_broadcast_to_the_target(spark, sf001):
+    from cabflow import schemas as S
+
+    staged = star_jobs.staged_trips(spark, sf001)
+    increment = staged.limit(10)
+    plan = incremental.upsert(staged, increment, S.NATURAL_KEY, increment_rows=10)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
