@@ -146,7 +146,7 @@ per_stamp AS (
     FROM keyed GROUP BY ALL
 )
 SELECT vendor_id, tpep_pickup_datetime, pickup_longitude, pickup_latitude, COUNT(*) AS versions,
-       arg_min(total, created_timestamp) AS first_total, arg_max(total, created_timestamp) AS last_total
+       arg_min_null(total, created_timestamp) AS first_total, arg_max_null(total, created_timestamp) AS last_total
 FROM per_stamp GROUP BY vendor_id, tpep_pickup_datetime, pickup_longitude, pickup_latitude HAVING COUNT(*) > 1"""
 
 REPAIR_RULE_IMPACT_SQL = STAGED + """,

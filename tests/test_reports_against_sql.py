@@ -1,4 +1,7 @@
-"""Raw, landing, report and check jobs compared with their DuckDB statements (sf0.01)."""
+"""Raw, landing, report and check jobs compared with their DuckDB statements
+(sf0.01 and the odd tables)."""
+
+import os
 
 import pytest
 
@@ -15,6 +18,11 @@ from cabflow.plans import (
 from tests.duck import same_rows
 
 
+def data_dir(folder: str) -> str:
+    """sf0.01, or the small copy holding NULLs, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], folder)
+
+
 def cases():
     out = []
     for jobs, sql in ((raw_jobs, raw_sql), (landing_jobs, landing_sql), (trip_reports, trip_reports_sql), (quality_jobs, trip_reports_sql), (trip_reports, pipeline_sql)):
@@ -30,8 +38,9 @@ CASES = cases()
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, sf01, name, job, sql):
-    ok, detail = same_rows(job(spark, sf01), sf01, sql, ordered=(name == "top_routes"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_sql(spark, folder, name, job, sql):
+    ok, detail = same_rows(job(spark, data_dir(folder)), data_dir(folder), sql, ordered=(name == "top_routes"))
     assert ok, detail
 
 
