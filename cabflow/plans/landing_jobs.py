@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow import schemas as S
 from cabflow.session import configure
 from cabflow.sources import landing as L
 from cabflow.sources.tables import read_raw, read_table
