@@ -8,6 +8,8 @@ as the next run's previous state chains the runs.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +85,60 @@ def update_core(spark: SparkSession, staging: DataFrame, previous_path: str | No
     return apply_increment(spark, previous, increment, S.NATURAL_KEY, out_path)
 
 
+@dataclass
+class TripTables:
+    """Folders of the raw, staging and core tables of one pipeline state."""
+
+    raw: str
+    staging: str
+    core: str
+
+
+@dataclass
+class TripsRefresh:
+    """What one files-to-core run produced."""
+
+    tables: TripTables
+    core: DataFrame
+    raw_row_count: int
+    loaded_files: list[str]
+
+
+def refresh_trips(
+    spark: SparkSession,
+    landing_dir: str,
+    current: TripTables,
+    nxt: TripTables,
+    now,
+    listing: DataFrame | None = None,
+    quarantine_path: str | None = None,
+) -> TripsRefresh:
+    """Landing files to core in one call: load new files into raw, then update
+    staging and core incrementally.
+
+    Steps run in order and any failure propagates, so no later step runs on a
+    partial input. Every row the load appends (and any row it stamps) carries
+    ``now``, which is after every earlier stamp, so staging and core take
+    exactly those rows as their increment. A second run with no new files
+    changes nothing.
+    """
+    from cabflow.sources.ingest import ingest_landing_files
+
+    configure(spark)
+    load = ingest_landing_files(
+        spark,
+        landing_dir,
+        current.raw,
+        now,
+        listing=listing,
+        out_raw_path=None if nxt.raw == current.raw else nxt.raw,
+        quarantine_path=quarantine_path,
+    )
+    staging = update_staging(spark, spark.read.parquet(load.raw_path), current.staging, nxt.staging)
+    core = update_core(spark, staging, current.core, nxt.core)
+    return TripsRefresh(TripTables(load.raw_path, nxt.staging, nxt.core), core, load.raw_row_count, load.loaded_files)
+
+
 STAR_BUILDERS = {
     S.DIM_DATE: star.dim_date,
     S.DIM_LOCATION: star.dim_location,

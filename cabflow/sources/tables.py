@@ -34,8 +34,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet folder (created on first use)."""
-    df.write.mode("append").parquet(path)

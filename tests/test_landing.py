@@ -94,3 +94,28 @@ def test_null_tokens(spark):
     df = spark.createDataFrame([(" NULL ",), ("\\N",), ("null",), ("Null",), ("",), ("x",)], "v string")
     out = [r.v for r in L.normalize_null_tokens(df).collect()]
     assert out == [None, None, None, "Null", None, "x"]
+
+
+def test_supplied_load_stamps_are_kept(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    supplied = dt.datetime(2016, 3, 1, 12, 0, 0)
+    write(landing, "in/s.csv", HEADER + ",created_timestamp\n" + LINE + ",2016-03-01 12:00:00\n" + LINE.replace("10:00:00", "11:00:00") + ",\n")
+    out = ingest_landing_files(spark, landing, os.path.join(workdir, "raw"), NOW).appended.collect()
+    assert sorted(r.created_timestamp for r in out) == [supplied, NOW]
+
+
+def test_refresh_trips_twice_changes_nothing(spark, workdir):
+    from cabflow.plans import pipeline
+
+    landing = os.path.join(workdir, "landing")
+    landing_folder(landing)
+    raw = os.path.join(workdir, "raw")
+    first = pipeline.refresh_trips(
+        spark, landing, pipeline.TripTables(raw, None, None), pipeline.TripTables(raw, os.path.join(workdir, "stg1"), os.path.join(workdir, "core1")), NOW
+    )
+    assert sorted(first.loaded_files) == ["in/a.csv", "in/b.csv", "in/c.csv", "in/d.csv"]
+    second = pipeline.refresh_trips(
+        spark, landing, first.tables, pipeline.TripTables(raw, os.path.join(workdir, "stg2"), os.path.join(workdir, "core2")), NOW
+    )
+    assert second.loaded_files == [] and second.raw_row_count == first.raw_row_count
+    assert sorted(map(tuple, second.core.collect())) == sorted(map(tuple, first.core.collect()))
