@@ -245,13 +245,13 @@ def upsert_touched_months(
     """
     configure(spark)
     keys = keys or S.NATURAL_KEY
-    inc = increment.select(*S.TRIP_COLUMNS).withColumn("pickup_month", month_of())
+    inc, n = materialize(spark, increment.select(*S.TRIP_COLUMNS).withColumn("pickup_month", month_of()), "increment")
     # One value per calendar month an increment touches: bounded by the calendar.
     months = [r[0] for r in inc.select("pickup_month").distinct().collect()]
     if not months:
         return spark.read.parquet(table_path)
     old = spark.read.parquet(table_path).filter(F.col("pickup_month").isin(months))
-    nxt = incremental.upsert(old.select(*inc.columns), inc, keys)
+    nxt = incremental.upsert(old.select(*inc.columns), inc, keys, increment_rows=n)
     rebuilt = write_table(nxt, work_path, partition_by=["pickup_month"])
     (
         rebuilt.select(*inc.columns)
@@ -261,3 +261,25 @@ def upsert_touched_months(
         .parquet(table_path)
     )
     return spark.read.parquet(table_path)
+
+
+def update_staging_by_month(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFrame:
+    """``update_staging`` for a staging table kept in pickup-month folders:
+    only the months the increment touches are read and rewritten."""
+    configure(spark)
+    previous = read_if_exists(spark, table_path)
+    increment, _ = staging_increment(raw, previous)
+    if previous is None:
+        return write_by_month(increment, table_path)
+    return upsert_touched_months(spark, table_path, increment, new_work_dir(spark, "touched_months"))
+
+
+def update_core_by_month(spark: SparkSession, staging: DataFrame, table_path: str) -> DataFrame:
+    """``update_core`` for a core table kept in pickup-month folders."""
+    configure(spark)
+    previous = read_if_exists(spark, table_path)
+    mark = incremental.high_water_mark(previous)
+    increment = incremental.rows_after_mark(staging.select(*S.TRIP_COLUMNS), mark)
+    if previous is None:
+        return write_by_month(increment, table_path)
+    return upsert_touched_months(spark, table_path, increment, new_work_dir(spark, "touched_months"))

@@ -105,3 +105,21 @@ def test_replay_equals_full_build_apart_from_imputation(spark, workdir):
     cols = [c for c in S.TRIP_COLUMNS if c != "passenger_count"]
     assert sorted(map(tuple, replayed.select(*cols).collect())) == sorted(map(tuple, full.select(*cols).collect()))
     assert [entry[0] for entry in log] == [LOAD_1, LOAD_2]
+
+
+def test_month_layout_equals_copy_on_write(spark, workdir):
+    dec = row(tpep_pickup_datetime=dt.datetime(2015, 12, 10, 8), tpep_dropoff_datetime=dt.datetime(2015, 12, 10, 8, 30))
+    load1 = raw_df(spark, row(), dec, row(vendorid="2", passenger_count="0"))
+    load2 = raw_df(
+        spark,
+        row(), dec, row(vendorid="2", passenger_count="0"),
+        row(tip_amount="5.00", total_amount="18.30", created_timestamp=LOAD_2),
+        row(vendorid="2", tpep_pickup_datetime=dt.datetime(2016, 2, 2, 9), tpep_dropoff_datetime=dt.datetime(2016, 2, 2, 9, 9), passenger_count="0", created_timestamp=LOAD_2),
+    )
+    by_month = os.path.join(workdir, "stg_months")
+    pipeline.update_staging_by_month(spark, load1, by_month)
+    months = pipeline.update_staging_by_month(spark, load2, by_month)
+    s1 = pipeline.update_staging(spark, load1, None, os.path.join(workdir, "s1"))
+    s2 = pipeline.update_staging(spark, load2, os.path.join(workdir, "s1"), os.path.join(workdir, "s2"))
+    assert sorted(map(tuple, months.select(*S.TRIP_COLUMNS).collect())) == sorted(map(tuple, s2.collect()))
+    assert s1.count() == 3
