@@ -5,15 +5,17 @@ line whose column names differ between files in case and order. Spark's CSV
 reader binds a schema by position, so the files are read as text instead:
 each file becomes numbered lines, each file's header line is turned into one
 small row of column positions, and every data line picks its fields by those
-positions. Everything stays in Spark expressions; only the list of file paths
-to read is known on the driver, as for any file scan.
+positions. Files are read as splittable text and numbered split by split, so
+even one very large file is spread over many tasks. Everything stays in Spark
+expressions; only the list of file paths to read is known on the driver, as for
+any file scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,23 +89,40 @@ def select_unloaded_files(listing: DataFrame, raw: DataFrame | None, suffix: str
     return candidates.join(loaded_signatures(raw), LISTING_COLUMNS, "left_anti")
 
 
+def number_lines(rows: DataFrame, broadcast_splits: bool = True) -> DataFrame:
+    """Exact 1-based line numbers for lines read split by split.
+
+    ``rows`` holds ``file_path``, ``block`` (the split's start offset in its
+    file) and ``line``. Lines keep their order within a split, so a
+    monotonically increasing id numbers them inside the split; a small table of
+    per-split line counts, summed over the earlier splits of the same file,
+    gives each split's first line number. No step gathers a file's lines in one
+    place, so a single huge file is still read by many tasks.
+    """
+    with_id = rows.withColumn("__id", F.monotonically_increasing_id())
+    splits = with_id.groupBy("file_path", "block").agg(F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("__offset", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    joined = with_id.join(F.broadcast(splits) if broadcast_splits else splits, ["file_path", "block"])
+    number = F.col("__offset") + (F.col("__id") - F.col("__first")) + 1
+    return joined.select("file_path", number.cast(T.IntegerType()).alias("line_number"), "line")
+
+
 def read_landing_lines(spark: SparkSession, landing_dir: str, file_paths: Sequence[str]) -> DataFrame:
     """Numbered lines of the given files (paths relative to ``landing_dir``).
 
-    Each file is read whole (``wholetext``) and split on '\\n', so line
-    numbers are exact; export files are bounded (tens of thousands of lines),
-    and the work spreads over files. A trailing newline does not create an
-    extra empty line; a '\\r' before the newline stays on the line.
+    Files are read as splittable text, cut only at '\n' (a '\r' before it
+    stays on the line, and a final newline adds no empty line), and numbered
+    with ``number_lines``. The split table has a row per file split, bounded
+    by the number of files and their size, and is broadcast when the number
+    of files is within ``MAX_BROADCAST_FILES``.
     """
     root = landing_dir.rstrip("/")
     full_paths = [f"{root}/{p}" for p in file_paths]
-    text = spark.read.text(full_paths, wholetext=True)
+    text = spark.read.option("lineSep", "\n").text(full_paths)
     rel = F.expr(f"substr(_metadata.file_path, instr(_metadata.file_path, '{root}/') + {len(root) + 1})")
-    parts = text.select(rel.alias("file_path"), F.split(F.col("value"), "\n", -1).alias("parts"))
-    numbered = parts.select("file_path", F.size("parts").alias("n_pieces"), F.posexplode("parts").alias("pos", "line"))
-    # The last piece after a final newline is empty and is not a line.
-    numbered = numbered.filter(~((F.col("pos") == F.col("n_pieces") - 1) & (F.col("line") == "")))
-    return numbered.select("file_path", (F.col("pos") + 1).cast(T.IntegerType()).alias("line_number"), "line")
+    rows = text.select(rel.alias("file_path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+    return number_lines(rows, broadcast_splits=len(file_paths) <= MAX_BROADCAST_FILES)
 
 
 def clean_field(c: Column) -> Column:

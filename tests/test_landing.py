@@ -119,3 +119,21 @@ def test_refresh_trips_twice_changes_nothing(spark, workdir):
     )
     assert second.loaded_files == [] and second.raw_row_count == first.raw_row_count
     assert sorted(map(tuple, second.core.collect())) == sorted(map(tuple, first.core.collect()))
+
+
+def test_line_numbers_are_exact_across_splits(spark, workdir):
+    # A made-up file large enough to be read as several splits.
+    write(workdir, "x/big.csv", "\n".join(f"{i},{'a' * 60}" for i in range(1, 60001)) + "\n")
+    write(workdir, "x/small.csv", "h1,h2\r\n1,2\r\n\r\n3,4")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(512 * 1024))
+    try:
+        lines = L.read_landing_lines(spark, workdir, ["x/big.csv", "x/small.csv"])
+        assert spark.read.text(os.path.join(workdir, "x/big.csv")).rdd.getNumPartitions() > 3
+        big = lines.filter(F.col("file_path") == "x/big.csv")
+        assert big.count() == 60000
+        assert big.filter(F.split("line", ",")[0].cast("int") != F.col("line_number")).count() == 0
+        small = [tuple(r) for r in lines.filter(F.col("file_path") == "x/small.csv").orderBy("line_number").collect()]
+        assert small == [("x/small.csv", 1, "h1,h2\r"), ("x/small.csv", 2, "1,2\r"), ("x/small.csv", 3, "\r"), ("x/small.csv", 4, "3,4")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
