@@ -80,24 +80,19 @@ def haversine(
     return F.lit(diameter) * F.asin(F.sqrt(h))
 
 
-def repair_distance(
+def distance_estimable(
     distance: str | Column,
     pickup_lon: str | Column,
     pickup_lat: str | Column,
     dropoff_lon: str | Column,
     dropoff_lat: str | Column,
-    diameter: float = S.EARTH_DIAMETER_KM,
 ) -> Column:
-    """Zero distance between two distinct, known points becomes the great-circle
-    distance (6 decimals); a missing distance becomes -1; anything else stays.
-
-    With the default diameter the estimate is in kilometres, as the cleaning
-    rules have always produced it; pass ``EARTH_DIAMETER_MI`` for miles.
-    """
+    """Zero distance between two known, non-zero points that differ in both
+    latitude and longitude: the case the great-circle estimate replaces."""
     x = _col(distance)
     lo1, la1, lo2, la2 = (_col(c) for c in (pickup_lon, pickup_lat, dropoff_lon, dropoff_lat))
     zero = F.lit(0)
-    estimable = (
+    return (
         (x == zero)
         & (la1 != la2)
         & (lo1 != lo2)
@@ -106,6 +101,25 @@ def repair_distance(
         & (lo1 != zero)
         & (lo2 != zero)
     )
+
+
+def repair_distance(
+    distance: str | Column,
+    pickup_lon: str | Column,
+    pickup_lat: str | Column,
+    dropoff_lon: str | Column,
+    dropoff_lat: str | Column,
+    diameter: float = S.EARTH_DIAMETER_KM,
+) -> Column:
+    """Zero distance between two distinct, known points becomes the great-circle
+    distance (6 decimals); a missing distance becomes -1; anything else stays.
+
+    With the default diameter the estimate is in kilometres, as the cleaning
+    rules have always produced it; pass ``EARTH_DIAMETER_MI`` for miles.
+    """
+    x = _col(distance)
+    lo1, la1, lo2, la2 = (_col(c) for c in (pickup_lon, pickup_lat, dropoff_lon, dropoff_lat))
+    estimable = distance_estimable(x, lo1, la1, lo2, la2)
     estimate = F.round(haversine(la1, lo1, la2, lo2, diameter), 6)
     return (
         F.when(estimable, estimate.cast(S.CLEAN_DISTANCE))

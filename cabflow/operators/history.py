@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabflow import schemas as S
-from cabflow.functions.repairs import default_vendor, repair_distance, repair_dropoff, repair_pickup
+from cabflow.functions.repairs import default_vendor, distance_estimable, repair_dropoff, repair_pickup
 from cabflow.operators import cleaning
 from cabflow.operators.common import latest_per_key
 
@@ -39,14 +39,13 @@ def rule_conditions() -> dict[str, F.Column]:
     p, d, x = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"), F.col("trip_distance")
     pickup_estimated = (p.isNull() | (p > d)) & d.isNotNull() & x.isNotNull()
     dropoff_estimated = d.isNull() & p.isNotNull() & x.isNotNull()
-    estimated_distance = repair_distance(x, *S.COORDINATES)
     return {
         "vendor_default": F.col("vendor_id").isNull(),
         "pickup_estimated": pickup_estimated,
         "pickup_sentinel": ~pickup_estimated & p.isNull(),
         "dropoff_estimated": dropoff_estimated,
         "dropoff_sentinel": ~dropoff_estimated & d.isNull(),
-        "distance_estimated": (x == 0) & (estimated_distance != x.cast(S.CLEAN_DISTANCE)),
+        "distance_estimated": distance_estimable(x, *S.COORDINATES),
         "distance_missing": x.isNull(),
         "passengers_imputed": F.col("passenger_count") == 0,
         "drop_pickup_point": cleaning.missing_pickup_point(),
