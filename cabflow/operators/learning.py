@@ -62,8 +62,8 @@ class PaceModel:
     """Minutes per mile learned from trips: per route when the route has at
     least ``min_route_trips`` trips, else per hour of day, else overall.
 
-    Medians (approximate, merged map-side) minimise the absolute error of the
-    estimate and ignore the long tail of stuck meters.
+    Medians (approximate sketches merged map-side) minimise the absolute
+    error of the estimate and ignore the long tail of stuck meters.
     """
 
     by_route: DataFrame
@@ -71,10 +71,10 @@ class PaceModel:
     overall: float
 
 
-def fit_pace_model(train: DataFrame, min_route_trips: int = 5) -> PaceModel:
+def fit_pace_model(train: DataFrame, min_route_trips: int = 5, accuracy: int = 200) -> PaceModel:
     by_route = (
         train.groupBy(*S.COORDINATES)
-        .agg(F.percentile_approx("pace", 0.5, 1000).alias("route_pace"), F.count(F.lit(1)).alias("route_trips"))
+        .agg(F.percentile_approx("pace", 0.5, accuracy).alias("route_pace"), F.count(F.lit(1)).alias("route_trips"))
         .filter(F.col("route_trips") >= min_route_trips)
         .drop("route_trips")
     )
@@ -124,8 +124,9 @@ def duration_holdout_error(staged: DataFrame, test_fraction: float = 0.2, seed:
     test = data.filter(draw < int(test_fraction * 1000))
     scored = predict_minutes(test, fit_pace_model(train), "tpep_pickup_datetime")
     fixed = F.round(F.col("trip_distance") * 5, 0).cast(T.DoubleType())
+    predicted = F.round(F.col("predicted_minutes"))
     return scored.agg(
-        F.avg(F.abs(F.col("predicted_minutes") - F.col("trip_duration_minutes"))).alias("model_mae"),
+        F.avg(F.abs(predicted - F.col("trip_duration_minutes"))).alias("model_mae"),
         F.avg(F.abs(fixed - F.col("trip_duration_minutes"))).alias("fixed_speed_mae"),
         F.count(F.lit(1)).alias("test_trips"),
     )

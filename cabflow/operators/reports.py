@@ -1,11 +1,14 @@
-"""Week-over-week trip growth and other reports over the star schema."""
+"""Week-over-week trip growth over the star schema or straight from cleaned trips."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabflow import schemas as S
+from cabflow.functions.calendar import date_key, pickup_date
 from cabflow.functions.measures import growth_rate
+from cabflow.operators.star import calendar_columns
 
 GROWTH_COLUMNS = [
     "year_num",
@@ -49,10 +52,6 @@ def daily_counts_with_calendar(trips: DataFrame) -> DataFrame:
     When the fact and the calendar dimension are both derived from the same
     trips, this equals the fact's daily counts joined to the calendar.
     """
-    from cabflow import schemas as S
-    from cabflow.functions.calendar import date_key, pickup_date
-    from cabflow.operators.star import calendar_columns
-
     keyed = F.lit(True)
     for c in S.NATURAL_KEY:
         keyed = keyed & F.col(c).isNotNull()
@@ -72,6 +71,8 @@ def _weekly(daily: DataFrame, split_months: bool) -> DataFrame:
 
 
 def growth_from_weekly(weekly: DataFrame, split_months: bool = True) -> DataFrame:
+    """Previous row's trips and the growth rate, in report order (the window
+    sees one row per week and month, so one partition is enough)."""
     order = [
         F.col("year_num").asc_nulls_last(),
         F.col("week_num").asc_nulls_last(),

@@ -32,34 +32,34 @@ def build_staging_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_staging(spark, data_dir)
 
 
-def _write_dimension(spark: SparkSession, data_dir: str, name: str, builder) -> DataFrame:
+def _write_star_table(spark: SparkSession, data_dir: str, name: str, builder) -> DataFrame:
     trips = staged_trips(spark, data_dir)
     return write_table(builder(trips), new_work_dir(spark, name))
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar dimension of the pickup dates in the staged trips."""
-    return _write_dimension(spark, data_dir, S.DIM_DATE, star.dim_date)
+    return _write_star_table(spark, data_dir, S.DIM_DATE, star.dim_date)
 
 
 def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route dimension of the staged trips."""
-    return _write_dimension(spark, data_dir, S.DIM_LOCATION, star.dim_location)
+    return _write_star_table(spark, data_dir, S.DIM_LOCATION, star.dim_location)
 
 
 def build_dim_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment dimension of the staged trips."""
-    return _write_dimension(spark, data_dir, S.DIM_PAYMENT_TYPE, star.dim_payment_type)
+    return _write_star_table(spark, data_dir, S.DIM_PAYMENT_TYPE, star.dim_payment_type)
 
 
 def build_dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor dimension of the staged trips."""
-    return _write_dimension(spark, data_dir, S.DIM_VENDOR, star.dim_vendor)
+    return _write_star_table(spark, data_dir, S.DIM_VENDOR, star.dim_vendor)
 
 
 def build_fact_taxi_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip fact table of the staged trips."""
-    return _write_dimension(spark, data_dir, S.FACT_TRIPS, star.fact_trips)
+    return _write_star_table(spark, data_dir, S.FACT_TRIPS, star.fact_trips)
 
 
 def growth_report(spark: SparkSession, trips: DataFrame, split_months: bool = True) -> DataFrame:
