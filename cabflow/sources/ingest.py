@@ -90,7 +90,7 @@ def ingest_landing_files(
     todo = todo_df.collect()
     paths = sorted(r["file_path"] for r in todo)
 
-    has_unstamped = raw is not None and raw.filter(F.col(S.LOAD_STAMP).isNull()).limit(1).count() > 0
+    has_unstamped = raw is not None and not raw.filter(F.col(S.LOAD_STAMP).isNull()).isEmpty()
     target = out_raw_path or raw_path
     if has_unstamped and target == raw_path:
         raise ValueError("the raw table holds unstamped rows; pass out_raw_path for the stamped copy")
