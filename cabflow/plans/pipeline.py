@@ -30,49 +30,51 @@ def read_if_exists(spark: SparkSession, path: str | None) -> DataFrame | None:
         return None
 
 
-def staging_increment(raw: DataFrame, previous: DataFrame | None) -> tuple[DataFrame, object]:
-    """Cleaned raw rows stamped after the staging mark, and the passenger mean used.
+def staging_increment(raw: DataFrame, previous: DataFrame | None) -> tuple[DataFrame, object, int]:
+    """Cleaned raw rows stamped after the staging mark, the passenger mean used,
+    and an upper bound of the increment's size.
 
     The mark is read from the previous staging table (None when absent or
     empty, which means no lower bound). Zero passenger counts take the mean
     of the previous staging table, or of the incoming typed rows when there is
-    no history.
+    no history. The bound is the number of raw rows after the mark: a count
+    whose filter is pushed into the scan, so old row groups are skipped.
     """
     mark = incremental.high_water_mark(previous)
-    typed = cleaning.cast_trips(incremental.rows_after_mark(raw.select(*S.RAW_COLUMNS), mark))
+    after = incremental.rows_after_mark(raw.select(*S.RAW_COLUMNS), mark)
+    typed = cleaning.cast_trips(after)
     mean = cleaning.passenger_mean(previous, typed)
-    return cleaning.clean_trips(typed, mean), mean
-
-
-def materialize(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Write an increment once to the shared work area and return it with its
-    row count (read from the written files' metadata)."""
-    written = write_table(df, new_work_dir(spark, label))
-    return written, written.count()
+    return cleaning.clean_trips(typed, mean), mean, after.count()
 
 
 def apply_increment(
-    spark: SparkSession, previous: DataFrame | None, increment: DataFrame, keys: list[str], out_path: str, null_safe: bool = True
+    spark: SparkSession,
+    previous: DataFrame | None,
+    increment: DataFrame,
+    keys: list[str],
+    out_path: str,
+    bound: int,
+    null_safe: bool = True,
 ) -> DataFrame:
-    """Upsert a (written) increment into the previous state and write the next state."""
-    inc, n = materialize(spark, increment, "increment")
+    """Upsert an increment of at most ``bound`` rows into the previous state and
+    write the next state; small increments have their keys broadcast."""
     if previous is None:
-        return write_table(inc, out_path)
-    nxt = incremental.upsert(previous.select(*inc.columns), inc, keys, null_safe=null_safe, increment_rows=n)
-    return write_table(nxt.select(*inc.columns), out_path)
+        return write_table(increment, out_path)
+    nxt = incremental.upsert(previous.select(*increment.columns), increment, keys, null_safe=null_safe, increment_rows=bound)
+    return write_table(nxt.select(*increment.columns), out_path)
 
 
 def update_staging(spark: SparkSession, raw: DataFrame, previous_path: str | None, out_path: str) -> DataFrame:
     """Clean raw rows loaded after staging's mark and upsert them by natural key
     (NULL key parts equal). Writes the next staging table to ``out_path``.
 
-    The increment is cleaned and written once; if it is small its keys are
-    broadcast, so the existing staging table is read once and never shuffled.
+    When the increment is small its keys are broadcast, so the existing
+    staging table is read once and never shuffled.
     """
     configure(spark)
     previous = read_if_exists(spark, previous_path)
-    increment, _ = staging_increment(raw, previous)
-    return apply_increment(spark, previous, increment.select(*S.TRIP_COLUMNS), S.NATURAL_KEY, out_path)
+    increment, _, bound = staging_increment(raw, previous)
+    return apply_increment(spark, previous, increment.select(*S.TRIP_COLUMNS), S.NATURAL_KEY, out_path, bound)
 
 
 def update_core(spark: SparkSession, staging: DataFrame, previous_path: str | None, out_path: str) -> DataFrame:
@@ -82,7 +84,7 @@ def update_core(spark: SparkSession, staging: DataFrame, previous_path: str | No
     previous = read_if_exists(spark, previous_path)
     mark = incremental.high_water_mark(previous)
     increment = incremental.rows_after_mark(staging.select(*S.TRIP_COLUMNS), mark)
-    return apply_increment(spark, previous, increment, S.NATURAL_KEY, out_path)
+    return apply_increment(spark, previous, increment, S.NATURAL_KEY, out_path, increment.count())
 
 
 @dataclass
@@ -231,6 +233,13 @@ def write_by_month(df: DataFrame, path: str) -> DataFrame:
     return write_table(df.withColumn("pickup_month", month_of()), path, partition_by=["pickup_month"])
 
 
+def materialize(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Write an increment once to the shared work area and return it with its
+    row count (read from the written files' metadata)."""
+    written = write_table(df, new_work_dir(spark, label))
+    return written, written.count()
+
+
 def upsert_touched_months(
     spark: SparkSession, table_path: str, increment: DataFrame, work_path: str, keys: list[str] | None = None
 ) -> DataFrame:
@@ -268,7 +277,7 @@ def update_staging_by_month(spark: SparkSession, raw: DataFrame, table_path: str
     only the months the increment touches are read and rewritten."""
     configure(spark)
     previous = read_if_exists(spark, table_path)
-    increment, _ = staging_increment(raw, previous)
+    increment, _, _ = staging_increment(raw, previous)
     if previous is None:
         return write_by_month(increment, table_path)
     return upsert_touched_months(spark, table_path, increment, new_work_dir(spark, "touched_months"))
