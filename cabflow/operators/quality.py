@@ -206,8 +206,17 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check] | None
     for chk in checks:
         by_table.setdefault(chk.table, []).append(chk)
 
+    # A DataFrame registered under several names with the same checks (a
+    # table and its unchanged copy) is evaluated once; the other names reuse
+    # its result rows.
+    evaluated: dict[tuple, list[DataFrame]] = {}
     for table, table_checks in by_table.items():
         df = tables[table]
+        signature = (id(df), tuple((c.kind, c.columns, c.values, c.expression, c.parent, c.parent_column) for c in table_checks))
+        if signature in evaluated:
+            parts += [p.withColumn("table_name", F.lit(table)) for p in evaluated[signature]]
+            continue
+        table_parts: list[DataFrame] = []
         fused, aliases, exprs = [], [], []
         for i, chk in enumerate(table_checks):
             alias = f"c{i}"
@@ -221,7 +230,7 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check] | None
             fused.append(chk)
             aliases.append(alias)
         if fused:
-            parts.append(_long_form(df.agg(*exprs), fused, aliases))
+            table_parts.append(_long_form(df.agg(*exprs), fused, aliases))
         for chk in table_checks:
             if chk.kind == "unique":
                 n = check_unique(df, chk.columns[0]).agg(F.count(F.lit(1)).alias("n"))
@@ -232,7 +241,9 @@ def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check] | None
                 n = orphans.agg(F.coalesce(F.sum("orphan_rows"), F.lit(0)).alias("n"))
             else:
                 continue
-            parts.append(_long_form(n, [chk], ["n"]))
+            table_parts.append(_long_form(n, [chk], ["n"]))
+        evaluated[signature] = table_parts
+        parts += table_parts
 
     result = parts[0]
     for p in parts[1:]:
