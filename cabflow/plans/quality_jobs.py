@@ -10,6 +10,7 @@ from cabflow.functions.calendar import date_key, pickup_date
 from cabflow.functions.keys import location_key
 from cabflow.operators import quality, reports, star
 from cabflow.plans.star_jobs import staged_trips, write_staging
+from cabflow.session import configure
 
 
 def star_tables(trips: DataFrame) -> dict[str, DataFrame]:
@@ -121,3 +122,20 @@ def check_fact_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def check_written_tables(spark: SparkSession, table_paths: dict[str, str]) -> DataFrame:
+    """Run the declared checks over tables already written by the pipeline.
+
+    ``table_paths`` maps each checked table name (staging, core, the four
+    dimensions, the fact and the weekly report) to its folder; a name mapped
+    to the same folder as another is read and checked once.
+    """
+    configure(spark)
+    read: dict[str, DataFrame] = {}
+    tables = {}
+    for name, path in table_paths.items():
+        if path not in read:
+            read[path] = spark.read.parquet(path)
+        tables[name] = read[path]
+    return quality.quality_report(tables)

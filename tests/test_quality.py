@@ -46,3 +46,20 @@ def test_strict_pickup_check_also_fails_equal_times(spark):
     df = spark.createDataFrame([(t, t), (t, t + dt.timedelta(minutes=1))], "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz")
     assert quality.check_pickup_before_dropoff(df).count() == 1
     assert quality.check_expression(df, "tpep_dropoff_datetime >= tpep_pickup_datetime").count() == 0
+
+
+def test_checks_over_written_tables(spark, workdir):
+    from cabflow.plans.quality_jobs import check_written_tables
+    from cabflow.sources.tables import write_table
+
+    tables = star_tables(cleaning.build_staging(raw_df(spark, row(), row(vendorid="3", tpep_pickup_datetime=dt.datetime(2016, 1, 4, 12), tpep_dropoff_datetime=dt.datetime(2016, 1, 4, 12, 5)))))
+    paths = {}
+    for name, df in tables.items():
+        if name == S.CORE_TABLE:
+            continue
+        paths[name] = f"{workdir}/{name}"
+        write_table(df, paths[name])
+    paths[S.CORE_TABLE] = paths[S.STAGING_TABLE]
+    report = {(r.table_name, r.check_name, r.column_name): r.failures for r in check_written_tables(spark, paths).collect()}
+    assert len(report) == 87
+    assert report[(S.CORE_TABLE, "accepted_values", "vendor_id")] == 1
