@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from cabflow.plans import incremental_jobs, landing_jobs, quality_jobs, raw_jobs, star_jobs, trip_reports
 from cabflow.session import build_session
@@ -19,7 +20,10 @@ def jobs() -> dict:
     for module in MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+            if not callable(fn) or name.startswith("_") or getattr(fn, "__module__", "") != module.__name__:
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "data_dir"]:
                 found[name] = fn
     return found
 
