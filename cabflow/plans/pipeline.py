@@ -114,6 +114,7 @@ def refresh_trips(
     now,
     listing: DataFrame | None = None,
     quarantine_path: str | None = None,
+    by_month: bool = False,
 ) -> TripsRefresh:
     """Landing files to core in one call: load new files into raw, then update
     staging and core incrementally.
@@ -123,6 +124,9 @@ def refresh_trips(
     ``now``, which is after every earlier stamp, so staging and core take
     exactly those rows as their increment. A second run with no new files
     changes nothing.
+
+    With ``by_month`` staging and core are kept in pickup-month folders at the
+    ``nxt`` paths and only the months an increment touches are rewritten.
     """
     from cabflow.sources.ingest import ingest_landing_files
 
@@ -136,8 +140,13 @@ def refresh_trips(
         out_raw_path=None if nxt.raw == current.raw else nxt.raw,
         quarantine_path=quarantine_path,
     )
-    staging = update_staging(spark, spark.read.parquet(load.raw_path), current.staging, nxt.staging)
-    core = update_core(spark, staging, current.core, nxt.core)
+    raw = spark.read.parquet(load.raw_path)
+    if by_month:
+        staging = update_staging_by_month(spark, raw, nxt.staging)
+        core = update_core_by_month(spark, staging, nxt.core).select(*S.TRIP_COLUMNS)
+    else:
+        staging = update_staging(spark, raw, current.staging, nxt.staging)
+        core = update_core(spark, staging, current.core, nxt.core)
     return TripsRefresh(TripTables(load.raw_path, nxt.staging, nxt.core), core, load.raw_row_count, load.loaded_files)
 
 

@@ -137,3 +137,20 @@ def test_line_numbers_are_exact_across_splits(spark, workdir):
         assert small == [("x/small.csv", 1, "h1,h2\r"), ("x/small.csv", 2, "1,2\r"), ("x/small.csv", 3, "\r"), ("x/small.csv", 4, "3,4")]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_refresh_trips_by_month_equals_copy_on_write(spark, workdir):
+    from cabflow.plans import pipeline
+
+    landing = os.path.join(workdir, "landing")
+    landing_folder(landing)
+    raw_a, raw_b = os.path.join(workdir, "raw_a"), os.path.join(workdir, "raw_b")
+    months = pipeline.TripTables(raw_a, os.path.join(workdir, "stg_m"), os.path.join(workdir, "core_m"))
+    by_month = pipeline.refresh_trips(spark, landing, months, months, NOW, by_month=True)
+    again = pipeline.refresh_trips(spark, landing, months, months, NOW, by_month=True)
+    plain = pipeline.refresh_trips(
+        spark, landing, pipeline.TripTables(raw_b, None, None), pipeline.TripTables(raw_b, os.path.join(workdir, "s"), os.path.join(workdir, "c")), NOW
+    )
+    assert again.loaded_files == []
+    assert sorted(map(tuple, by_month.core.collect())) == sorted(map(tuple, plain.core.collect()))
+    assert sorted(map(tuple, again.core.collect())) == sorted(map(tuple, plain.core.collect()))
