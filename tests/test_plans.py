@@ -49,3 +49,16 @@ def test_small_increment_keys_are_broadcast_to_the_target(spark, sf001):
     increment = staged.limit(10)
     plan = incremental.upsert(staged, increment, S.NATURAL_KEY, increment_rows=10)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_report_and_check_plans_stay_in_the_jvm(spark, sf001):
+    from cabflow.plans import quality_jobs, trip_reports
+
+    for df in (
+        star_jobs.trip_volume_growth(spark, sf001),
+        quality_jobs.quality_test_suite(spark, sf001),
+        trip_reports.top_routes(spark, sf001),
+        trip_reports.trip_version_history(spark, sf001),
+    ):
+        plan = plan_text(df)
+        assert "Python" not in plan and "ArrowEval" not in plan
