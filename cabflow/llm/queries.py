@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cabflow.llm.byte_bpe import encode_documents
 from cabflow.llm.common import prepare
 from cabflow.llm.exact_dedup import exact_groups
+from cabflow.llm.near_dedup import near_groups
 from cabflow.llm.pseudonyms import pseudonymise
 from cabflow.llm.quality import fit_quality, score_quality
 from cabflow.llm.token_files import read_token_files, tokenizer_file, write_token_files
@@ -62,3 +63,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal values replaced by linked pseudonyms."""
     return pseudonymise(documents(spark, data_dir), DEFAULT_KEY)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies of every document."""
+    return near_groups(documents(spark, data_dir))
