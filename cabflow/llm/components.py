@@ -1,4 +1,4 @@
-"""Connected components of a link table, by alternating star contraction."""
+"""Connected components of a link table."""
 
 from __future__ import annotations
 
@@ -9,23 +9,21 @@ from cabflow.llm.common import saved
 
 
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
-    """id and root (smallest id of its component) for every id in ``links`` that is no root itself.
+    """id and root (smallest id of its component) for every id in ``links``.
 
-    Each turn first hooks the larger neighbours of every node to its smallest
-    neighbour, then the smaller ones. Paths shrink to stars in a few turns; all
-    steps are joins and sums over tables in the shared folder, and smallest
-    neighbours are written first so that Spark can split a hub's rows.
+    Each turn gives every node the smallest label among its neighbours and
+    itself, and then the label of that label, so long chains shorten by half
+    each time. Labels are written to the shared folder between turns.
     """
-    edges = saved(links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
+    pair = F.array(F.struct(F.col(a).alias("u"), F.col(b).alias("v")), F.struct(F.col(b).alias("u"), F.col(a).alias("v")), F.struct(F.col(a).alias("u"), F.col(a).alias("v")), F.struct(F.col(b).alias("u"), F.col(b).alias("v")))
+    edges = saved(links.select(F.explode(pair).alias("e")).select("e.u", "e.v"), "links")
+    labels = saved(edges.groupBy(F.col("u").alias("id")).agg(F.min("v").alias("root")), "labels")
     before = None
     while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = saved(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "smallest")
-        hooked = saved(both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct(), "links")
-        least = saved(hooked.groupBy("u").agg(F.min("v").alias("m")), "smallest")
-        lower = hooked.join(least, "u")
-        edges = saved(lower.select("u", F.col("m").alias("v")).union(lower.select(F.col("v").alias("u"), F.col("m").alias("v"))).filter("u <> v").distinct(), "links")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        now = labels.agg(F.bit_xor(F.xxhash64("id", "root"))).first()[0]
         if now == before:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("root"))
+            return labels
         before = now
+        near = edges.join(labels.select(F.col("id").alias("v"), "root"), "v").groupBy(F.col("u").alias("id")).agg(F.min("root").alias("near"))
+        jump = labels.select(F.col("id").alias("near"), "root")
+        labels = saved(near.join(jump, "near").select("id", "root"), "labels")

@@ -30,6 +30,8 @@ SKETCHES = 32
 SIMILARITY = 0.8
 # Up to this size all pairs of a bucket are compared.
 SMALL_BUCKET = 32
+# Candidate ids are sent to all executors up to this number (32 MB), else shuffled.
+MOST_BROADCAST_IDS = 4_000_000
 BLOCK = 4096
 
 ODD = (np.random.default_rng(5).integers(1 << 62, size=SKETCHES, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
@@ -185,30 +187,30 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     members = saved(buckets.join(shared, "key"), "members")
 
     ids = saved(members.select("id").distinct(), "candidates")
+    if ids.count() <= MOST_BROADCAST_IDS:
+        ids = F.broadcast(ids)
     words = saved(rows.select(F.col("doc_id").alias("id"), "words").join(ids, "id").dropDuplicates(["id"]), "words")
 
     votes = members.filter("id <> leader").groupBy("id", "leader").agg(F.count("*").alias("votes"))
     best = votes.groupBy(F.col("id").alias("a")).agg(F.max_by("leader", F.struct("votes", -F.col("leader"))).alias("b"))
-    roots = components(saved(verified(saved(best, "pairs"), words, similarity), "verified"), "a", "b")
-    turn = 0
+    roots = components(saved(verified(best, words, similarity), "verified"), "a", "b")
+    turn = 1
     while True:
-        turn += 1
         placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        placed = saved(placed.select("key", "id", "n", "root", "size", "leader"), "placed")
-        pairs = open_pairs(placed, similarity, turn)
-        links = saved(verified(saved(pairs, "pairs"), words, similarity), "verified")
+        links = saved(verified(open_pairs(placed, similarity, turn), words, similarity), "verified")
         if links.isEmpty():
             break
-        joined = links.join(roots.select(F.col("id").alias("a"), F.col("root").alias("ra")), "a", "left").join(roots.select(F.col("id").alias("b"), F.col("root").alias("rb")), "b", "left")
-        merged = components(joined.select(F.coalesce("ra", "a").alias("a"), F.coalesce("rb", "b").alias("b")), "a", "b")
-        merged = merged.select(F.col("id").alias("root"), F.col("root").alias("higher"))
+        side = lambda name: roots.select(F.col("id").alias(name), F.col("root").alias(f"root_{name}"))
+        between = links.join(side("a"), "a", "left").join(side("b"), "b", "left")
+        merged = components(between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")), "a", "b").withColumnsRenamed({"id": "root", "root": "higher"})
         moved = roots.join(merged, "root", "left").select("id", F.coalesce("higher", "root").alias("root"))
-        roots = saved(moved.union(merged.select(F.col("root").alias("id"), F.col("higher").alias("root"))), "roots")
+        new = merged.select(F.col("root").alias("id"), F.col("higher").alias("root"))
+        roots = saved(moved.union(new).groupBy("id").agg(F.min("root").alias("root")), "roots")
+        turn += 1
 
-    classes = texts.select("d1", "d2", "copies", F.col("first.doc_id").alias("id")).join(roots, "id", "left").withColumn("class_id", F.coalesce("root", "id"))
-    classes = saved(classes.select("d1", "d2", "copies", "class_id"), "classes")
-    sizes = saved(classes.groupBy("class_id").agg(F.sum("copies").alias("class_size")), "class-sizes")
-    known = saved(classes.join(sizes, "class_id").drop("copies"), "classes")
+    classes = saved(texts.select("d1", "d2", "copies", F.col("first.doc_id").alias("id")).join(roots, "id", "left").select("d1", "d2", "copies", F.coalesce("root", "id").alias("class_id")), "classes")
+    sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
+    known = saved(classes.drop("copies").join(sizes, "class_id"), "classes")
     out = rows.filter("doc_id IS NOT NULL").select("doc_id", "d1", "d2").join(known, ["d1", "d2"]).select("doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept"))
     alone = rows.filter("doc_id IS NULL").select("doc_id", F.lit(None).cast("long").alias("class_id"), F.lit(1).cast("long").alias("class_size"), F.lit(True).alias("kept"))
     return out.unionByName(alone)

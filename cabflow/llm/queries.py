@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cabflow.llm.byte_bpe import encode_documents
 from cabflow.llm.common import prepare
 from cabflow.llm.exact_dedup import exact_groups
+from cabflow.llm.license_scan import scan_licenses
 from cabflow.llm.near_dedup import near_groups
+from cabflow.llm.packing import pack_documents
 from cabflow.llm.pseudonyms import pseudonymise
 from cabflow.llm.quality import fit_quality, score_quality
 from cabflow.llm.token_files import read_token_files, tokenizer_file, write_token_files
@@ -68,3 +70,13 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies of every document."""
     return near_groups(documents(spark, data_dir))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that documents declare."""
+    return scan_licenses(documents(spark, data_dir))
+
+
+def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents cut into sequences and packed into training batches."""
+    return pack_documents(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
