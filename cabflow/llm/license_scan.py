@@ -56,8 +56,8 @@ def shingles(text: Column) -> Column:
     empty = F.array().cast("array<bigint>")
 
     def runs(found: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(found) - SHINGLE_WORDS + 1)
-        return F.when(F.size(found) >= SHINGLE_WORDS, F.transform(places, lambda i: F.xxhash64(F.slice(found, i, SHINGLE_WORDS)))).otherwise(empty)
+        places = F.sequence(F.lit(0), F.size(found) - SHINGLE_WORDS)
+        return F.when(F.size(found) >= SHINGLE_WORDS, F.transform(places, lambda i: F.xxhash64(*(found[i + k] for k in range(SHINGLE_WORDS))))).otherwise(empty)
 
     # Passed on as an array of one element, the words are made once, not for every shingle.
     return F.transform(F.array(words), runs)[0]
