@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import functools
 import unicodedata
+from struct import pack
 
-import numpy as np
 import regex
 
 from cabflow.llm.common import Remembered
@@ -49,8 +49,9 @@ class WordTokens:
 
     def _encode_runs(self, runs: list[str]) -> list[bytes]:
         signs, tokenize = self.signs, self.model.tokenize
-        # Latin-1 turns each UTF-8 byte into the code point of its number.
-        return [np.array([t.id for t in tokenize(run.encode().decode("latin-1").translate(signs))], dtype="<u4").tobytes() for run in runs]
+        # Latin-1 turns each UTF-8 byte into the code point of its number; printable ASCII stands for itself.
+        plain = [run if run.isascii() and run.isprintable() else run.encode().decode("latin-1").translate(signs) for run in runs]
+        return [pack(f"<{len(found)}I", *[token.id for token in found]) for found in map(tokenize, plain)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return self.known.joined([RUN.findall(normalised(text)) for text in texts])
