@@ -76,7 +76,8 @@ def haversine(
     """Great-circle distance: diameter x asin(sqrt(h)), h clamped to [0, 1]."""
     a1, o1, a2, o2 = (F.radians(_col(c).cast(T.DoubleType())) for c in (lat1, lon1, lat2, lon2))
     h = (F.lit(1.0) - F.cos(a2 - a1)) / 2 + F.cos(a1) * F.cos(a2) * (F.lit(1.0) - F.cos(o2 - o1)) / 2
-    h = F.least(F.greatest(h, F.lit(0.0)), F.lit(1.0))
+    # Rounding can leave [0, 1] by a hair; a NULL coordinate stays NULL.
+    h = F.when(h < 0, F.lit(0.0)).when(h > 1, F.lit(1.0)).otherwise(h)
     return F.lit(diameter) * F.asin(F.sqrt(h))
 
 

@@ -10,24 +10,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow import schemas as S
 from cabflow.operators import cleaning, incremental, star
 from cabflow.session import configure, new_work_dir
-from cabflow.sources.tables import write_table
+from cabflow.sources.tables import path_exists, write_table
 
 
 def read_if_exists(spark: SparkSession, path: str | None) -> DataFrame | None:
-    """A table folder read back, or None when it does not exist (yet)."""
-    if not path:
-        return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """A table folder read back, or None when it does not exist (yet).
+
+    A folder that is there but cannot be read raises.
+    """
+    return spark.read.parquet(path) if path and path_exists(spark, path) else None
 
 
 def staging_increment(raw: DataFrame, previous: DataFrame | None) -> tuple[DataFrame, object, int]:

@@ -64,38 +64,6 @@ SELECT p AS tpep_pickup_datetime, d AS tpep_dropoff_datetime, x AS trip_distance
          WHEN d IS NULL THEN TIMESTAMP '1900-01-01 00:00:00' ELSE d END AS repaired_dropoff
 FROM (SELECT tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d, CAST(trip_distance AS DECIMAL(10,2)) AS x FROM taxi_trips_raw)"""
 
-_COORDS = """CAST(trip_distance AS DECIMAL(10,2)) AS trip_distance,
-        CAST(pickup_longitude AS DECIMAL(18,15)) AS pickup_longitude,
-        CAST(pickup_latitude AS DECIMAL(18,15)) AS pickup_latitude,
-        CAST(dropoff_longitude AS DECIMAL(18,15)) AS dropoff_longitude,
-        CAST(dropoff_latitude AS DECIMAL(18,15)) AS dropoff_latitude"""
-
-_H = """LEAST(GREATEST(
-        (1.0 - COS(RADIANS(CAST(dropoff_latitude AS DOUBLE)) - RADIANS(CAST(pickup_latitude AS DOUBLE)))) / 2.0
-        + COS(RADIANS(CAST(pickup_latitude AS DOUBLE))) * COS(RADIANS(CAST(dropoff_latitude AS DOUBLE)))
-          * (1.0 - COS(RADIANS(CAST(dropoff_longitude AS DOUBLE)) - RADIANS(CAST(pickup_longitude AS DOUBLE)))) / 2.0,
-        0.0), 1.0)"""
-
-
-def _distance_sql(diameter: str) -> str:
-    return f"""
-SELECT *,
-    CASE WHEN trip_distance = 0 AND pickup_latitude <> dropoff_latitude AND pickup_longitude <> dropoff_longitude
-              AND pickup_latitude <> 0 AND dropoff_latitude <> 0 AND pickup_longitude <> 0 AND dropoff_longitude <> 0
-             THEN CAST(ROUND({diameter} * ASIN(SQRT({_H})), 6) AS DECIMAL(14,6))
-         WHEN trip_distance IS NULL THEN CAST(-1 AS DECIMAL(14,6))
-         ELSE CAST(trip_distance AS DECIMAL(14,6)) END AS repaired_distance
-FROM (SELECT {_COORDS} FROM taxi_trips_raw)"""
-
-
-REPAIR_TRIP_DISTANCE_SQL = _distance_sql("12742.0")
-REPAIR_DISTANCE_IN_MILES_SQL = _distance_sql("7917.5")
-
-HAVERSINE_DISTANCE_SQL = f"""
-SELECT pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude,
-       12742.0 * ASIN(SQRT({_H})) AS distance_km
-FROM (SELECT {_COORDS} FROM taxi_trips_raw)"""
-
 _POSITIVE_MEAN = """(SELECT CASE WHEN n > 0 THEN CAST(((20 * s + n) // (2 * n)) / 10.0 AS DECIMAL(11,1)) END
      FROM (SELECT CAST(SUM(c) FILTER (WHERE c > 0) AS HUGEINT) AS s, COUNT(*) FILTER (WHERE c > 0) AS n
            FROM (SELECT CAST(CAST(passenger_count AS DECIMAL(38,0)) AS INTEGER) AS c FROM taxi_trips_raw)))"""

@@ -42,8 +42,9 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Uses the session's checkpoint directory (``spark.checkpoint.dir``). Only
-    when none is configured, as in a local test session, a fresh folder is
-    created and registered as the checkpoint directory.
+    when none is configured and everything runs in one process, as in a test
+    session, a fresh folder is created and registered as the checkpoint
+    directory; on a cluster a missing setting is an error.
     """
     try:
         sc = spark.sparkContext
@@ -58,6 +59,8 @@ def shared_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="run-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

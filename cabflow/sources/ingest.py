@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +11,7 @@ from pyspark.sql import types as T
 from cabflow import schemas as S
 from cabflow.session import configure
 from cabflow.sources import landing as L
+from cabflow.sources.tables import path_exists
 
 
 @dataclass
@@ -26,10 +26,8 @@ class IngestResult:
 
 
 def read_raw_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select(*S.RAW_COLUMNS)
-    except AnalysisException:
-        return None
+    """The raw table, or None when there is none yet; an unreadable or incomplete one raises."""
+    return spark.read.parquet(path).select(*S.RAW_COLUMNS) if path_exists(spark, path) else None
 
 
 def _empty_raw(spark: SparkSession) -> DataFrame:

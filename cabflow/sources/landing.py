@@ -13,6 +13,7 @@ any file scan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,8 +33,15 @@ MAX_BROADCAST_FILES = 200_000
 BINDABLE_COLUMNS = S.RAW_CSV_COLUMNS + ["created_timestamp"]
 
 
-def _root_prefix_len(root: str) -> Column:
-    return F.lit(len(root.rstrip("/")) + 1)
+def relative_path(full: Column, root: str) -> Column:
+    """The part of a file's path below ``root``, which may name its file system or not."""
+    plain = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
+    return F.substring(full, F.locate(plain, full) + F.lit(len(plain)), F.lit(2**31 - 1))
+
+
+def decoded_path(url: Column) -> Column:
+    """A file's path as listed, from the URL form that file metadata has (a plus sign is itself)."""
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
 
 
 def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -48,10 +56,8 @@ def list_landing_files(spark: SparkSession, landing_dir: str) -> DataFrame:
         .load(landing_dir)
         .select("path", "length", "modificationTime")
     )
-    root = landing_dir.rstrip("/")
-    rel = F.expr(f"substr(path, instr(path, '{root}/') + {len(root) + 1})")
     return files.select(
-        rel.alias("file_path"),
+        relative_path(F.col("path"), landing_dir).alias("file_path"),
         F.col("length").alias("file_size"),
         F.col("modificationTime").cast(T.TimestampNTZType()).alias("last_modified"),
     )
@@ -120,7 +126,7 @@ def read_landing_lines(spark: SparkSession, landing_dir: str, file_paths: Sequen
     root = landing_dir.rstrip("/")
     full_paths = [f"{root}/{p}" for p in file_paths]
     text = spark.read.option("lineSep", "\n").text(full_paths)
-    rel = F.expr(f"substr(_metadata.file_path, instr(_metadata.file_path, '{root}/') + {len(root) + 1})")
+    rel = relative_path(decoded_path(F.col("_metadata.file_path")), root)
     rows = text.select(rel.alias("file_path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
     return number_lines(rows, broadcast_splits=len(file_paths) <= MAX_BROADCAST_FILES)
 

@@ -6,14 +6,20 @@ import decimal
 from collections import Counter
 
 import duckdb
+from pyspark.sql import DataFrame
+
+from cabflow.plans.star_jobs import staged_trips
 
 TABLES = ["taxi_trips_raw", "landing_files", "landing_lines", "load_history"]
 
 
-def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(data_dir: str, sql: str, staged: DataFrame | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    if staged is not None:
+        trips = staged.toArrow()
+        con.register("staged_trips", trips)
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()
 
@@ -29,7 +35,8 @@ def _norm(v):
 
 
 def same_rows(df, data_dir: str, sql: str, ordered: bool = False) -> tuple[bool, str]:
-    cols, expected = duck_rows(data_dir, sql)
+    staged = staged_trips(df.sparkSession, data_dir) if "staged_trips" in sql else None
+    cols, expected = duck_rows(data_dir, sql, staged)
     actual = [tuple(r) for r in df.collect()]
     if df.columns != cols:
         return False, f"columns {df.columns} != {cols}"

@@ -122,7 +122,7 @@ def test_missing_distance(spark):
 
 
 def test_bad_numeric_text_fails_the_run(spark):
-    with pytest.raises((NumberFormatException, ArithmeticException, Exception)):
+    with pytest.raises(NumberFormatException):
         staged_one(spark, trip_distance="abc")
 
 

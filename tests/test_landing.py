@@ -6,6 +6,7 @@ Every file and value here is made up for the tests.
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabflow import schemas as S
@@ -154,3 +155,30 @@ def test_refresh_trips_by_month_equals_copy_on_write(spark, workdir):
     assert again.loaded_files == []
     assert sorted(map(tuple, by_month.core.collect())) == sorted(map(tuple, plain.core.collect()))
     assert sorted(map(tuple, again.core.collect())) == sorted(map(tuple, plain.core.collect()))
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_files_with_unusual_names_load_once(spark, workdir, scheme):
+    landing = os.path.join(workdir, "it's here")
+    landing_folder(landing)
+    names = ["a b.csv", "a%20c.csv", "d+e.csv", "f'g.csv"]
+    source = next(os.path.join(d, f) for d, _, fs in os.walk(landing) for f in fs if f.endswith(".csv"))
+    text = open(source).read()
+    for name in names:
+        write(landing, name, text)
+    raw = os.path.join(workdir, "raw")
+    run = ingest_landing_files(spark, scheme + landing, raw, NOW)
+    per_file = {r["source_file"]: r["count"] for r in run.appended.groupBy("source_file").count().collect()}
+    assert {per_file[name] for name in names} == {per_file[os.path.relpath(source, landing)]}
+    assert ingest_landing_files(spark, scheme + landing, raw, NOW).loaded_files == []
+
+
+def test_incomplete_raw_table_is_an_error(spark, workdir):
+    from pyspark.errors import AnalysisException
+
+    from cabflow.sources.ingest import read_raw_if_exists
+
+    spark.range(1).write.parquet(os.path.join(workdir, "raw"))
+    assert read_raw_if_exists(spark, os.path.join(workdir, "none")) is None
+    with pytest.raises(AnalysisException):
+        read_raw_if_exists(spark, os.path.join(workdir, "raw"))

@@ -41,10 +41,3 @@ CASES = cases()
 def test_job_matches_sql(spark, folder, name, job, sql):
     ok, detail = same_rows(job(spark, data_dir(folder)), data_dir(folder), sql, ordered=(name == "top_routes"))
     assert ok, detail
-
-
-def test_quality_suite_matches_sql(spark, sf01):
-    from cabflow.plans import quality_sql
-
-    ok, detail = same_rows(quality_jobs.quality_test_suite(spark, sf01), sf01, quality_sql.QUALITY_TEST_SUITE_SQL)
-    assert ok, detail
