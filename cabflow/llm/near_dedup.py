@@ -202,7 +202,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             break
         side = lambda name: roots.select(F.col("id").alias(name), F.col("root").alias(f"root_{name}"))
         between = links.join(side("a"), "a", "left").join(side("b"), "b", "left")
-        merged = components(between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")), "a", "b").withColumnsRenamed({"id": "root", "root": "higher"})
+        merged = components(between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")), "a", "b").select(F.col("id").alias("root"), F.col("root").alias("higher"))
         moved = roots.join(merged, "root", "left").select("id", F.coalesce("higher", "root").alias("root"))
         new = merged.select(F.col("root").alias("id"), F.col("higher").alias("root"))
         roots = saved(moved.union(new).groupBy("id").agg(F.min("root").alias("root")), "roots")

@@ -100,6 +100,23 @@ def test_near_groups_find_edited_copies_and_leave_others(spark):
     assert [found[i] for i in (3, 4, 5, 6, 7, 8)] == [3, 4, 5, 5, 7, 8]
 
 
+@pytest.mark.parametrize("small", [2, 32])
+def test_later_turns_find_links_the_first_missed(spark, monkeypatch, small):
+    words = prose(3, 200).split()
+    texts = [" ".join(f"x{k}" if i % 50 == k else w for i, w in enumerate(words)) for k in range(12)] + [prose(9, 100)]
+    verified, calls = near_dedup.verified, []
+
+    def first_finds_one(pairs, *rest):
+        calls.append(1)
+        found = verified(pairs, *rest)
+        return found.filter("a = 5") if len(calls) == 1 else found
+
+    monkeypatch.setattr(near_dedup, "verified", first_finds_one)
+    monkeypatch.setattr(near_dedup, "SMALL_BUCKET", small)
+    found = {r.doc_id: r.class_id for r in near_dedup.near_groups(frame(spark, texts)).collect()}
+    assert found == {i: 0 for i in range(12)} | {12: 12}
+
+
 def test_banded_alignment_equals_plain_longest_common_subsequence():
     signs = np.random.default_rng(1)
     for _ in range(60):
