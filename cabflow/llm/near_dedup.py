@@ -30,6 +30,8 @@ SKETCHES = 32
 SIMILARITY = 0.8
 # Up to this size all pairs of a bucket are compared.
 SMALL_BUCKET = 32
+# In a larger one, texts of other classes meet this many leaders drawn anew in each turn.
+LEADERS = 8
 # Candidate ids are sent to all executors up to this number (32 MB), else shuffled.
 MOST_BROADCAST_IDS = 4_000_000
 BLOCK = 4096
@@ -220,9 +222,9 @@ def open_pairs(placed: DataFrame, similarity: float, turn: int) -> DataFrame:
     """Candidate pairs that are still in two classes and close enough in length."""
     near = lambda x, y: (F.col(x) >= similarity * F.col(y)) & (F.col(y) >= similarity * F.col(x))
     large = placed.filter(F.col("size") > SMALL_BUCKET)
-    drawn = F.min_by(F.struct("id", "n", "root"), F.xxhash64("id", F.lit(turn)))
-    leaders = saved(large.groupBy("key").agg(drawn.alias("l"), F.min_by(F.struct("id", "n", "root"), "id").alias("f")), "leaders")
-    met = large.select("key", "id", "n", "root").join(leaders.select("key", F.explode(F.array("l", "f") if turn == 1 else F.array("l")).alias("l")), "key")
+    drawn = [F.min_by(F.struct("id", "n", "root"), F.xxhash64("id", F.lit(LEADERS * turn + k))) for k in range(LEADERS)]
+    leaders = saved(large.groupBy("key").agg(F.array_distinct(F.array(*drawn)).alias("drawn")), "leaders")
+    met = large.select("key", "id", "n", "root").join(leaders.select("key", F.explode("drawn").alias("l")), "key")
     pairs = met.select(F.col("id").alias("a"), F.col("l.id").alias("b"), "n", F.col("l.n").alias("m"), "root", F.col("l.root").alias("other")).filter(near("n", "m") & (F.col("root") != F.col("other"))).select("a", "b")
     if turn == 1:
         small = placed.filter(F.col("size") <= SMALL_BUCKET)
