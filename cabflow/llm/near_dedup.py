@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.llm.common import prepare, saved, text_column
+from cabflow.llm.common import prepare, saved, shuffle_width, text_column
 from cabflow.llm.components import components
 
 RUN_WORDS = 5
@@ -30,8 +30,10 @@ SKETCHES = 32
 SIMILARITY = 0.8
 # Up to this size all pairs of a bucket are compared.
 SMALL_BUCKET = 32
-# In a larger one, texts of other classes meet this many leaders drawn anew in each turn.
+# In a larger one, texts meet this many leaders of other classes in the first turn, and
+# GROWTH times as many in each further one.
 LEADERS = 8
+GROWTH = 4
 # Candidate ids are sent to all executors up to this number (32 MB), else shuffled.
 MOST_BROADCAST_IDS = 4_000_000
 BLOCK = 4096
@@ -163,7 +165,9 @@ def verified(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame
 
     left = words.select(F.col("id").alias("a"), F.col("words").alias("words_a"))
     right = words.select(F.col("id").alias("b"), F.col("words").alias("words_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "words_a", "words_b").mapInArrow(check, "a long, b long")
+    # Pairs are small but costly to align, so they are spread by number, not by bytes.
+    spread = pairs.repartition(shuffle_width(pairs.sparkSession), "a", "b")
+    return spread.join(left, "a").join(right, "b").select("a", "b", "words_a", "words_b").mapInArrow(check, "a long, b long")
 
 
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -174,40 +178,47 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     repeat a document get its class; rows without a doc_id are in no class:
     class_id is NULL, and they are kept. An empty table gives no rows.
 
-    Each text first meets the leader (smallest id) it shares most buckets with,
-    which joins large groups of copies by one comparison per text. Then every
-    pair in a small bucket that is still in two classes is compared, and in a
-    large bucket each text outside the leader's class meets leaders drawn anew,
-    until a turn finds no further link.
+    The weight of a text is the size of all its buckets together: among the
+    copies of one original, the text closest to the original weighs most. The
+    heaviest text of a bucket leads it. Each text first meets the leader it
+    shares most buckets with, which joins large groups of copies by one
+    comparison per text. Then every pair in a small bucket that is still in two
+    classes is compared, and in a large bucket each text meets the next heaviest
+    texts of other classes. This goes on, with ever more of them, for the classes
+    that grew in the last turn, until none grows.
     """
     prepare(docs.sparkSession)
     rows = saved(word_rows(docs).mapInArrow(sketch_rows, SKETCH_SCHEMA), "sketches")
     first = F.min(F.struct("doc_id", "keys", F.size("words").alias("n")))
     texts = saved(rows.filter("doc_id IS NOT NULL").groupBy("d1", "d2").agg(first.alias("first"), F.count("*").alias("copies")), "texts")
     buckets = texts.select(F.col("first.doc_id").alias("id"), F.col("first.n").alias("n"), F.explode("first.keys").alias("key"))
-    shared = saved(buckets.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("leader")).filter("size > 1"), "buckets")
-    members = saved(buckets.join(shared, "key"), "members")
+    shared = buckets.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
+    found = saved(buckets.join(shared, "key"), "buckets")
+    weights = found.groupBy("id").agg(F.sum("size").alias("weight"))
+    members = saved(found.join(weights, "id"), "members")
 
     ids = saved(members.select("id").distinct(), "candidates")
     if ids.count() <= MOST_BROADCAST_IDS:
         ids = F.broadcast(ids)
     words = saved(rows.select(F.col("doc_id").alias("id"), "words").join(ids, "id").dropDuplicates(["id"]), "words")
 
-    votes = members.filter("id <> leader").groupBy("id", "leader").agg(F.count("*").alias("votes"))
+    leaders = members.groupBy("key").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("leader"))
+    votes = members.join(leaders, "key").filter("id <> leader").groupBy("id", "leader").agg(F.count("*").alias("votes"))
     best = votes.groupBy(F.col("id").alias("a")).agg(F.max_by("leader", F.struct("votes", -F.col("leader"))).alias("b"))
-    roots = components(saved(verified(best, words, similarity), "verified"), "a", "b")
+    roots = components(saved(verified(best, words, similarity), "verified"), "a", "b").withColumn("grown", F.lit(0))
     turn = 1
     while True:
-        placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")).fillna(0, ["grown"])
         links = saved(verified(open_pairs(placed, similarity, turn), words, similarity), "verified")
         if links.isEmpty():
             break
         side = lambda name: roots.select(F.col("id").alias(name), F.col("root").alias(f"root_{name}"))
         between = links.join(side("a"), "a", "left").join(side("b"), "b", "left")
         merged = components(between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")), "a", "b").select(F.col("id").alias("root"), F.col("root").alias("higher"))
-        moved = roots.join(merged, "root", "left").select("id", F.coalesce("higher", "root").alias("root"))
-        new = merged.select(F.col("root").alias("id"), F.col("higher").alias("root"))
-        roots = saved(moved.union(new).groupBy("id").agg(F.min("root").alias("root")), "roots")
+        grown = F.when(F.col("higher").isNotNull(), turn).otherwise(F.col("grown")).alias("grown")
+        moved = roots.join(merged, "root", "left").select("id", F.coalesce("higher", "root").alias("root"), grown)
+        new = merged.select(F.col("root").alias("id"), F.col("higher").alias("root"), F.lit(turn).alias("grown"))
+        roots = saved(moved.union(new).groupBy("id").agg(F.min("root").alias("root"), F.max("grown").alias("grown")), "roots")
         turn += 1
 
     classes = saved(texts.select("d1", "d2", "copies", F.col("first.doc_id").alias("id")).join(roots, "id", "left").select("d1", "d2", "copies", F.coalesce("root", "id").alias("class_id")), "classes")
@@ -222,10 +233,12 @@ def open_pairs(placed: DataFrame, similarity: float, turn: int) -> DataFrame:
     """Candidate pairs that are still in two classes and close enough in length."""
     near = lambda x, y: (F.col(x) >= similarity * F.col(y)) & (F.col(y) >= similarity * F.col(x))
     large = placed.filter(F.col("size") > SMALL_BUCKET)
-    drawn = [F.min_by(F.struct("id", "n", "root"), F.xxhash64("id", F.lit(LEADERS * turn + k))) for k in range(LEADERS)]
-    leaders = saved(large.groupBy("key").agg(F.array_distinct(F.array(*drawn)).alias("drawn")), "leaders")
-    met = large.select("key", "id", "n", "root").join(leaders.select("key", F.explode("drawn").alias("l")), "key")
-    pairs = met.select(F.col("id").alias("a"), F.col("l.id").alias("b"), "n", F.col("l.n").alias("m"), "root", F.col("l.root").alias("other")).filter(near("n", "m") & (F.col("root") != F.col("other"))).select("a", "b")
+    met = LEADERS * (GROWTH ** (turn - 1) - 1) // (GROWTH - 1)
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "id"))
+    ranked = large.select("key", "weight", F.col("id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"), F.col("grown").alias("other_grown"), rank.alias("rank"))
+    leaders = ranked.filter(F.col("rank") <= met + LEADERS * GROWTH ** (turn - 1)).filter(F.col("rank") > met).drop("weight", "rank")
+    active = F.greatest("grown", "other_grown") == turn - 1
+    pairs = large.join(saved(leaders, "leaders"), "key").filter(near("n", "m") & active & (F.col("root") != F.col("other"))).select(F.col("id").alias("a"), "b")
     if turn == 1:
         small = placed.filter(F.col("size") <= SMALL_BUCKET)
         left = small.select("key", F.col("id").alias("a"), "n", "root")
