@@ -33,7 +33,7 @@ SMALL_BUCKET = 32
 # In a larger one, texts meet this many leaders of other classes in the first turn, and
 # GROWTH times as many in each further one.
 LEADERS = 8
-GROWTH = 4
+GROWTH = 2
 # Candidate ids are sent to all executors up to this number (32 MB), else shuffled.
 MOST_BROADCAST_IDS = 4_000_000
 BLOCK = 4096
