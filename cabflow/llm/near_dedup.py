@@ -231,19 +231,23 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
 def open_pairs(placed: DataFrame, similarity: float, turn: int) -> DataFrame:
     """Candidate pairs that are still in two classes and close enough in length."""
-    near = lambda x, y: (F.col(x) >= similarity * F.col(y)) & (F.col(y) >= similarity * F.col(x))
+    near = lambda x, y: (x >= similarity * y) & (y >= similarity * x)
     large = placed.filter(F.col("size") > SMALL_BUCKET)
     met = LEADERS * (GROWTH ** (turn - 1) - 1) // (GROWTH - 1)
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "id"))
-    ranked = large.select("key", "weight", F.col("id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"), F.col("grown").alias("other_grown"), rank.alias("rank"))
-    leaders = ranked.filter(F.col("rank") <= met + LEADERS * GROWTH ** (turn - 1)).filter(F.col("rank") > met).drop("weight", "rank")
-    active = F.greatest("grown", "other_grown") == turn - 1
-    pairs = large.join(saved(leaders, "leaders"), "key").filter(near("n", "m") & active & (F.col("root") != F.col("other"))).select(F.col("id").alias("a"), "b")
+    ranked = large.select("key", "id", "n", "root", "grown", rank.alias("rank"))
+    now = ranked.filter(F.col("rank") <= met + LEADERS * GROWTH ** (turn - 1)).filter(F.col("rank") > met)
+    leaders = saved(now.groupBy("key").agg(F.collect_list(F.struct("id", "n", "root", "grown")).alias("leaders")), "leaders")
+    open_to = lambda x: near(F.col("n"), x["n"]) & (F.greatest(F.col("grown"), x["grown"]) == turn - 1) & (F.col("root") != x["root"])
+    meets = large.join(leaders, "key").select(F.col("id").alias("a"), F.transform(F.filter("leaders", open_to), lambda x: x["id"]).alias("b"))
+    # Copies share many buckets and so meet the same leaders in each: one list per text.
+    once = meets.filter(F.size("b") > 0).groupBy("a").agg(F.array_distinct(F.flatten(F.collect_list("b"))).alias("b"))
+    pairs = once.select("a", F.explode("b").alias("b"))
     if turn == 1:
         small = placed.filter(F.col("size") <= SMALL_BUCKET)
         left = small.select("key", F.col("id").alias("a"), "n", "root")
         right = small.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"))
-        pairs = pairs.union(left.join(right, "key").filter((F.col("root") < F.col("other")) & near("n", "m")).select("a", "b"))
+        pairs = pairs.union(left.join(right, "key").filter((F.col("root") < F.col("other")) & near(F.col("n"), F.col("m"))).select("a", "b"))
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
