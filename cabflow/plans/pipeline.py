@@ -246,6 +246,38 @@ def materialize(spark: SparkSession, df: DataFrame, label: str) -> tuple[DataFra
     return written, written.count()
 
 
+SWAP_SCHEMA = "rebuilt string, done boolean"
+
+
+def swap_log(table_path: str) -> str:
+    """Folder beside a month table that notes which rebuilt months are in place."""
+    return f"{table_path.rstrip('/')}_swaps"
+
+
+def note_swap(spark: SparkSession, table_path: str, rebuilt: str, done: bool) -> None:
+    spark.createDataFrame([(rebuilt, done)], SWAP_SCHEMA).coalesce(1).write.mode("append").parquet(swap_log(table_path))
+
+
+def swap_months(spark: SparkSession, table_path: str, rebuilt: str) -> None:
+    """Replace the months that the folder ``rebuilt`` holds, then note that all are in place."""
+    months = spark.read.parquet(rebuilt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    months.partitionBy("pickup_month").parquet(table_path)
+    note_swap(spark, table_path, rebuilt, True)
+
+
+def finish_swap(spark: SparkSession, table_path: str) -> None:
+    """Repeat the swap of an earlier run that stopped before all its months were in place.
+
+    Until then the table holds some new months and some old ones, so its latest
+    load stamp says nothing about the old ones. Repeating a swap changes nothing
+    in months that are already replaced.
+    """
+    if path_exists(spark, swap_log(table_path)):
+        swaps = spark.read.schema(SWAP_SCHEMA).parquet(swap_log(table_path)).groupBy("rebuilt").agg(F.max("done").alias("done"))
+        for swap in swaps.filter("NOT done").collect():
+            swap_months(spark, table_path, swap.rebuilt)
+
+
 def upsert_touched_months(
     spark: SparkSession, table_path: str, increment: DataFrame, work_path: str, keys: list[str] | None = None
 ) -> DataFrame:
@@ -265,16 +297,14 @@ def upsert_touched_months(
     months = [r[0] for r in inc.select("pickup_month").distinct().collect()]
     if not months:
         return spark.read.parquet(table_path)
-    old = spark.read.parquet(table_path).filter(F.col("pickup_month").isin(months))
+    touched = F.col("pickup_month").isin([m for m in months if m is not None])
+    if None in months:
+        touched = touched | F.col("pickup_month").isNull()
+    old = spark.read.parquet(table_path).filter(touched)
     nxt = incremental.upsert(old.select(*inc.columns), inc, keys, increment_rows=n)
-    rebuilt = write_table(nxt, work_path, partition_by=["pickup_month"])
-    (
-        rebuilt.select(*inc.columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("pickup_month")
-        .parquet(table_path)
-    )
+    write_table(nxt, work_path, partition_by=["pickup_month"])
+    note_swap(spark, table_path, work_path, False)
+    swap_months(spark, table_path, work_path)
     return spark.read.parquet(table_path)
 
 
@@ -282,6 +312,7 @@ def update_staging_by_month(spark: SparkSession, raw: DataFrame, table_path: str
     """``update_staging`` for a staging table kept in pickup-month folders:
     only the months the increment touches are read and rewritten."""
     configure(spark)
+    finish_swap(spark, table_path)
     previous = read_if_exists(spark, table_path)
     increment, _, _ = staging_increment(raw, previous)
     if previous is None:
@@ -292,6 +323,7 @@ def update_staging_by_month(spark: SparkSession, raw: DataFrame, table_path: str
 def update_core_by_month(spark: SparkSession, staging: DataFrame, table_path: str) -> DataFrame:
     """``update_core`` for a core table kept in pickup-month folders."""
     configure(spark)
+    finish_swap(spark, table_path)
     previous = read_if_exists(spark, table_path)
     mark = incremental.high_water_mark(previous)
     increment = incremental.rows_after_mark(staging.select(*S.TRIP_COLUMNS), mark)

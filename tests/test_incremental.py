@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabflow import schemas as S
@@ -93,6 +94,28 @@ def test_month_partitioned_upsert_leaves_other_months(spark, workdir):
     assert jan.total_amount == Decimal("18.30")
 
 
+def test_a_stopped_month_swap_is_finished_by_the_next_run(spark, workdir, monkeypatch):
+    table = os.path.join(workdir, "by_month")
+    dec = dict(tpep_pickup_datetime=dt.datetime(2015, 12, 10, 8), tpep_dropoff_datetime=dt.datetime(2015, 12, 10, 8, 30))
+    load1 = [row(), row(**dec)]
+    load2 = [row(vendorid="2", created_timestamp=LOAD_2), row(vendorid="2", created_timestamp=LOAD_2, **dec)]
+    pipeline.update_staging_by_month(spark, raw_df(spark, *load1), table)
+    swap = pipeline.swap_months
+
+    def stops_after_january(spark, table_path, rebuilt):
+        january = spark.read.parquet(rebuilt).filter("pickup_month = '2016-01-01'")
+        january.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pickup_month").parquet(table_path)
+        raise RuntimeError("stopped between two months")
+
+    monkeypatch.setattr(pipeline, "swap_months", stops_after_january)
+    with pytest.raises(RuntimeError, match="between two months"):
+        pipeline.update_staging_by_month(spark, raw_df(spark, *load1, *load2), table)
+    assert spark.read.parquet(table).count() == 3
+    monkeypatch.setattr(pipeline, "swap_months", swap)
+    out = pipeline.update_staging_by_month(spark, raw_df(spark, *load1, *load2), table)
+    assert sorted(map(tuple, out.select(*S.TRIP_COLUMNS).collect())) == sorted(map(tuple, cleaning.build_staging(raw_df(spark, *load1, *load2)).collect()))
+
+
 def test_replay_equals_full_build_apart_from_imputation(spark, workdir):
     raw = raw_df(
         spark,
