@@ -103,6 +103,14 @@ class TripsRefresh:
     loaded_files: list[str]
 
 
+def stamped_by_load(raw: DataFrame, appended: DataFrame, now) -> DataFrame:
+    """The raw table with ``now`` as the load stamp of all rows from the files of ``appended``."""
+    source = ["source_file", "source_file_size", "source_file_modified"]
+    files = appended.select(*source).distinct().withColumn("__loaded", F.lit(True))
+    stamp = F.when(F.col("__loaded"), F.lit(now).cast("timestamp_ntz")).otherwise(F.col(S.LOAD_STAMP))
+    return raw.join(files, source, "left").withColumn(S.LOAD_STAMP, stamp).select(*S.RAW_COLUMNS)
+
+
 def refresh_trips(
     spark: SparkSession,
     landing_dir: str,
@@ -117,10 +125,11 @@ def refresh_trips(
     staging and core incrementally.
 
     Steps run in order and any failure propagates, so no later step runs on a
-    partial input. Every row the load appends (and any row it stamps) carries
-    ``now``, which is after every earlier stamp, so staging and core take
-    exactly those rows as their increment. A second run with no new files
-    changes nothing.
+    partial input. Every row the load appends (and any row it stamps) counts as
+    loaded at ``now``, which is after every earlier stamp, so staging and core
+    take exactly those rows as their increment. That holds for rows whose file
+    brought a load stamp of its own, too; raw keeps that stamp. A second run with
+    no new files changes nothing.
 
     With ``by_month`` staging and core are kept in pickup-month folders at the
     ``nxt`` paths and only the months an increment touches are rewritten.
@@ -138,6 +147,8 @@ def refresh_trips(
         quarantine_path=quarantine_path,
     )
     raw = spark.read.parquet(load.raw_path)
+    if load.own_stamps:
+        raw = stamped_by_load(raw, load.appended, now)
     if by_month:
         staging = update_staging_by_month(spark, raw, nxt.staging)
         core = update_core_by_month(spark, staging, nxt.core).select(*S.TRIP_COLUMNS)

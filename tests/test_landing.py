@@ -122,6 +122,22 @@ def test_refresh_trips_twice_changes_nothing(spark, workdir):
     assert sorted(map(tuple, second.core.collect())) == sorted(map(tuple, first.core.collect()))
 
 
+@pytest.mark.parametrize("by_month", [False, True])
+def test_files_with_an_older_stamp_of_their_own_reach_core(spark, workdir, by_month):
+    from cabflow.plans import pipeline
+
+    landing = os.path.join(workdir, "landing")
+    tables = [pipeline.TripTables(os.path.join(workdir, "raw"), os.path.join(workdir, f"s{i}"), os.path.join(workdir, f"c{i}")) for i in (0, 1, 2)]
+    write(landing, "in/first.csv", HEADER + "\n" + LINE)
+    pipeline.refresh_trips(spark, landing, tables[0], tables[1], NOW, by_month=by_month)
+    write(landing, "in/stamped.csv", HEADER + ",created_timestamp\n2" + LINE[1:] + ",2016-01-05 00:00:00")
+    later = NOW + dt.timedelta(days=1)
+    run = pipeline.refresh_trips(spark, landing, tables[1], tables[1] if by_month else tables[2], later, by_month=by_month)
+    assert sorted((r.vendor_id, r.created_timestamp) for r in run.core.collect()) == [(1, NOW), (2, later)]
+    raw = spark.read.parquet(run.tables.raw)
+    assert raw.filter("vendorid = '2'").first().created_timestamp == dt.datetime(2016, 1, 5)
+
+
 def test_line_numbers_are_exact_across_splits(spark, workdir):
     # A made-up file large enough to be read as several splits.
     write(workdir, "x/big.csv", "\n".join(f"{i},{'a' * 60}" for i in range(1, 60001)) + "\n")
