@@ -48,6 +48,11 @@ def recent_load_history(spark: SparkSession, data_dir: str, now=DEFAULT_HISTORY_
     return history.filter((t >= F.lit(start)) & (t <= F.lit(now))).select("file_name").distinct()
 
 
+def load_freshness_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load stamp, the hours between each loaded file's modification and its load."""
+    return L.freshness_lag(read_raw(configure(spark), data_dir))
+
+
 def parse_landing_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines of loadable files bound to the raw columns by header name."""
     lines, small = _csv_lines(spark, data_dir)

@@ -252,3 +252,20 @@ def validate_headers(lines: DataFrame, columns: Sequence[str] = S.RAW_CSV_COLUMN
         (F.array_distinct(known) != in_schema_order).alias("reordered"),
         (F.size(known) == F.size(F.array_distinct(known))).alias("loadable"),
     )
+
+
+def freshness_lag(raw: DataFrame) -> DataFrame:
+    """Files per load stamp and their least, mean and greatest age in hours when loaded.
+
+    A file counts once per load however many rows it has; its age is negative if
+    it was modified after the load stamp. Unstamped rows are ignored.
+    """
+    stamped = raw.filter(F.col(S.LOAD_STAMP).isNotNull())
+    files = stamped.select(S.LOAD_STAMP, "source_file", "source_file_size", "source_file_modified").distinct()
+    hours = F.timestamp_diff("MICROSECOND", F.col("source_file_modified"), F.col(S.LOAD_STAMP)) / F.lit(3.6e9)
+    return files.withColumn("hours", hours).groupBy(S.LOAD_STAMP).agg(
+        F.count("*").alias("files"),
+        F.min("hours").alias("min_lag_hours"),
+        F.avg("hours").alias("avg_lag_hours"),
+        F.max("hours").alias("max_lag_hours"),
+    )

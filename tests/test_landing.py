@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cabflow import schemas as S
 from cabflow.sources import landing as L
 from cabflow.sources.ingest import ingest_landing_files
+from tests.rows import LOAD_1, raw_df, row
 
 HEADER = "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,pickup_longitude,pickup_latitude,RatecodeID,store_and_fwd_flag,dropoff_longitude,dropoff_latitude,payment_type,fare_amount,extra,mta_tax,tip_amount,tolls_amount,improvement_surcharge,total_amount"
 LINE = "1,2016-01-04 10:00:00,2016-01-04 10:15:00,2,3.00,-73.99,40.75,1,N,-73.98,40.76,1,12.00,0.50,0.50,2.00,0.00,0.30,15.30"
@@ -198,3 +199,10 @@ def test_incomplete_raw_table_is_an_error(spark, workdir):
     assert read_raw_if_exists(spark, os.path.join(workdir, "none")) is None
     with pytest.raises(AnalysisException):
         read_raw_if_exists(spark, os.path.join(workdir, "raw"))
+
+
+def test_freshness_counts_each_file_once_per_load(spark):
+    newer = dict(source_file="landing/test/new.csv", source_file_modified=LOAD_1 + dt.timedelta(minutes=30))
+    raw = raw_df(spark, row(), row(vendorid="2"), row(**newer), row(created_timestamp=None), row(created_timestamp=LOAD_1 + dt.timedelta(hours=1)))
+    found = sorted(map(tuple, L.freshness_lag(raw).collect()))
+    assert found == [(LOAD_1, 2, -0.5, 11.75, 24.0), (LOAD_1 + dt.timedelta(hours=1), 1, 25.0, 25.0, 25.0)]
