@@ -174,6 +174,7 @@ def secret(text: str, key: bytes, back: bool = False) -> str | None:
 
 
 # What a value looks like, before it is validated. Order decides where two fit.
+# A card number may stand anywhere in a run of digit groups, so its pattern takes the whole run.
 KINDS: dict[str, tuple[str, Callable[..., str | None]]] = {
     "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", mail),
     "secret": (r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])", secret),
@@ -181,7 +182,7 @@ KINDS: dict[str, tuple[str, Callable[..., str | None]]] = {
     "address": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", address),
     "day": (r"(?<![0-9/.-])(?:[0-9]{4}([/.-])[0-9]{2}\1[0-9]{2}|[0-9]{2}([/.-])[0-9]{2}\2[0-9]{4})(?![0-9]|[/.-][0-9])", day),
     "social": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])", social_number),
-    "card": (r"(?<![0-9+-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9]|[ -][0-9])", card),
+    "card": (r"(?<![0-9+-])[0-9](?:[ -]?[0-9]){12,}", card),
     "phone": (r"\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9(])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])|(?<![0-9-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9]|-[0-9])", phone),
 }
 
@@ -196,7 +197,8 @@ def numbered(patterns: list[tuple[str, str]]) -> re.Pattern:
     return re.compile("|".join(parts))
 
 
-VALUE = numbered([(kind, pattern) for kind, (pattern, _) in KINDS.items()])
+VALUE = numbered([(kind, pattern) for kind, (pattern, _) in KINDS.items() if kind != "card"])
+DIGIT_RUN, DIGIT_GROUP = re.compile(KINDS["card"][0]), re.compile("[0-9]+")
 
 # Every value holds a digit or an @ sign (a hexadecimal token of letters alone is no token).
 HINT = re.compile("[0-9@]")
@@ -207,21 +209,59 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     return KINDS[kind][1](value, key)
 
 
+def card_places(text: str) -> list[tuple[int, int]]:
+    """Where valid card numbers stand, from the start of one digit group to the end of another.
+
+    Where two overlap, the one of 16 digits goes first, then the one of fewer groups.
+    """
+    places = []
+    for run in DIGIT_RUN.finditer(text):
+        groups, fitting = [m.span() for m in DIGIT_GROUP.finditer(text, *run.span())], []
+        for i, (start, _) in enumerate(groups):
+            digits = ""
+            for j in range(i, len(groups)):
+                digits += text[slice(*groups[j])]
+                if len(digits) > 19:
+                    break
+                if len(digits) >= 13 and luhn_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1:
+                    fitting.append((len(digits) != 16, j - i, i, j, start, groups[j][1]))
+        used: set[int] = set()
+        for _, _, i, j, start, end in sorted(fitting):
+            if used.isdisjoint(range(i, j + 1)):
+                used.update(range(i, j + 1))
+                places.append((start, end))
+    return places
+
+
 def replace_values(text: str, key: bytes) -> tuple[str, int]:
-    """The text with its valid values replaced, and how many there were."""
+    """The text with its valid values replaced, and how many there were.
+
+    Card numbers are looked for in what the other kinds leave, and then the
+    other kinds once more, next to the card numbers found.
+    """
     if not HINT.search(text):
         return text, 0
-    count = 0
+    found: list[tuple[int, int, str]] = []
 
-    def new(match: re.Match) -> str:
-        nonlocal count
-        found = pseudonym(match.lastgroup, match[0], key)
-        if found is None:
+    def covered(match: re.Match) -> str:
+        new = pseudonym(match.lastgroup, match[0], key)
+        if new is None:
             return match[0]
-        count += 1
-        return found
-
-    return VALUE.sub(new, text), count
+        found.append((*match.span(), new))
+        return "\0" * len(match[0])
+
+    left = VALUE.sub(covered, text)
+    cards = card_places(left)
+    for start, end in cards:
+        found.append((start, end, pseudonym("card", text[start:end], key)))
+        left = left[:start] + "\0" * (end - start) + left[end:]
+    if cards:
+        VALUE.sub(covered, left)
+    parts, at = [], 0
+    for start, end, new in sorted(found):
+        parts += text[at:start], new
+        at = end
+    return "".join(parts) + text[at:], len(found)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
