@@ -9,6 +9,7 @@ With the key the permutation can be inverted.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import hashlib
 import ipaddress
@@ -136,8 +137,19 @@ def address(text: str, key: bytes, back: bool = False) -> str | None:
     return str(ipaddress.IPv4Address(permute(number, 1 << 32, key, "address", back)))
 
 
+@functools.cache
+def days_written_alike(short_month: bool, short_day: bool) -> list[date]:
+    """All days whose month and day have one digit, or two, when written without zeros."""
+    every = (FIRST_DAY + timedelta(i) for i in range((LAST_DAY - FIRST_DAY).days + 1))
+    return [d for d in every if (d.month < 10) == short_month and (d.day < 10) == short_day]
+
+
 def day(text: str, key: bytes, back: bool = False) -> str | None:
-    """A calendar date, year first or last; impossible dates are no dates."""
+    """A calendar date, year first or last; impossible dates are no dates.
+
+    A month or day below ten stays below ten, so that a date keeps its width
+    and its pseudonym however it is written.
+    """
     sign = next(c for c in text if not c.isdigit())
     parts = text.split(sign)
     year_first = len(parts[0]) == 4
@@ -151,10 +163,10 @@ def day(text: str, key: bytes, back: bool = False) -> str | None:
         return None
     if not FIRST_DAY <= found <= LAST_DAY:
         return None
-    new = FIRST_DAY + timedelta(permute((found - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, "day", back))
-    if year_first:
-        return new.strftime(f"%Y{sign}%m{sign}%d")
-    return new.strftime(f"%m{sign}%d{sign}%Y" if swapped else f"%d{sign}%m{sign}%Y")
+    alike = days_written_alike(month < 10, number < 10)
+    new = alike[permute(bisect.bisect_left(alike, found), len(alike), key, "day", back)]
+    order = (new.year, new.month, new.day) if year_first else (new.month, new.day, new.year) if swapped else (new.day, new.month, new.year)
+    return sign.join(f"{value:0{len(part)}d}" for value, part in zip(order, parts))
 
 
 def mail(text: str, key: bytes, back: bool = False) -> str | None:
@@ -180,10 +192,10 @@ KINDS: dict[str, tuple[str, Callable[..., str | None]]] = {
     "secret": (r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])", secret),
     "account": (r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", bank_account),
     "address": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", address),
-    "day": (r"(?<![0-9/.-])(?:[0-9]{4}([/.-])[0-9]{2}\1[0-9]{2}|[0-9]{2}([/.-])[0-9]{2}\2[0-9]{4})(?![0-9]|[/.-][0-9])", day),
+    "day": (r"(?<![0-9/.-])(?:[0-9]{4}([/.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([/.-])[0-9]{1,2}\2[0-9]{4})(?![0-9]|[/.-][0-9])", day),
     "social": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])", social_number),
     "card": (r"(?<![0-9+-])[0-9](?:[ -]?[0-9]){12,}", card),
-    "phone": (r"\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9(])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])|(?<![0-9-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9]|-[0-9])", phone),
+    "phone": (r"\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9(])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])|(?<![0-9-])[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9]|-[0-9])", phone),
 }
 
 

@@ -14,3 +14,12 @@ def test_card_numbers_next_to_other_digits_are_replaced(text):
     plain = new.replace(" ", "")
     assert card in plain and CARD not in plain and "5500005555555559" not in new and "555-0123" not in new
     assert count == 1 + ("5500" in text or "555-" in text) and len(new) == len(text)
+
+
+def test_short_dates_and_spaced_phone_numbers_are_replaced():
+    for text in ("5.3.1980", "3/5/1980", "1980-3-5", "25.3.1980", "212 555 0123"):
+        new, count = pseudonyms.replace_values(f"on {text}.", b"k")
+        assert count == 1 and text not in new and len(new) == len(text) + 4
+    short, full = pseudonyms.day("5.3.1980", b"k"), pseudonyms.day("1980-03-05", b"k")
+    assert [int(x) for x in short.split(".")] == [int(x) for x in full.split("-")][::-1]
+    assert pseudonyms.day(short, b"k", back=True) == "5.3.1980"
