@@ -24,8 +24,9 @@ MAX_LENGTH = 2048
 BUCKETS = 12
 BATCH_TOKENS = 1 << 16
 STEP = 8  # padded lengths are multiples of this
+END_ID = 1  # of the token after each text
 
-SEQUENCE_SCHEMA = "task int, place long, doc_id long, piece int, n_tokens int, padded int"
+SEQUENCE_SCHEMA = "task int, place long, doc_id long, piece int, n_tokens int, padded int, ids array<int>"
 
 
 def choose_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -54,18 +55,21 @@ def choose_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) ->
     return sorted(bounds)
 
 
-def sequences(docs: DataFrame, tokenizer: str, max_length: int) -> DataFrame:
-    """The sequences of every whole text with their lengths; an end token is counted.
+def sequences(docs: DataFrame, tokenizer: str, max_length: int, end_id: int) -> DataFrame:
+    """The sequences of every whole text with their token ids, ``end_id`` after the last.
 
     ``place`` numbers the sequences of one padded length within a task.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, seen = word_tokens(tokenizer), TaskContext.get().partitionId(), Counter()
+        end = end_id.to_bytes(4, "little")
         for batch in batches:
             texts, doc_ids, rows = strings(batch, "text"), batch.column("doc_id").to_pylist(), []
+            tokens = bytearray()
             for a, b in slices(texts):
                 for doc_id, ids in zip(doc_ids[a:b], encoder.encode(texts[a:b])):
+                    tokens += ids + end
                     total = len(ids) // 4 + 1
                     for piece, start in enumerate(range(0, total, max_length)):
                         length = min(max_length, total - start)
@@ -74,22 +78,27 @@ def sequences(docs: DataFrame, tokenizer: str, max_length: int) -> DataFrame:
                         seen[padded] += 1
             if rows:
                 types = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["task", "place", "doc_id", "piece", "n_tokens", "padded"])
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+                # The sequences follow each other in ``tokens`` as they do in ``rows``.
+                starts = np.concatenate([[0], np.cumsum(columns[4].to_numpy())]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(tokens, dtype="<i4"))))
+                yield pa.record_batch(columns, names=["task", "place", "doc_id", "piece", "n_tokens", "padded", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_column(docs).alias("text")).mapInArrow(cut, SEQUENCE_SCHEMA)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, max_length: int = MAX_LENGTH, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
-    """One row per sequence with its place in a batch.
+def pack_documents(docs: DataFrame, tokenizer: str, max_length: int = MAX_LENGTH, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS, end_id: int = END_ID) -> DataFrame:
+    """One row per sequence with its token ids and its place in a batch.
 
     Columns: doc_id, piece (0 for the first ``max_length`` tokens of a text),
     n_tokens, bucket (padded length of its batch), batch (numbered within the
-    bucket) and slot (row of the batch). Every batch but the last of a bucket
+    bucket), slot (row of the batch) and ids (``n_tokens`` token ids, without
+    padding; the last piece of a text ends with ``end_id``). Every batch but the last of a bucket
     is full. NULL and empty texts are sequences of one end token; repeated rows
     are packed each; an empty table gives no rows.
     """
     spark = prepare(docs.sparkSession)
-    cut = saved(sequences(docs, tokenizer, max_length), "sequences")
+    cut = saved(sequences(docs, tokenizer, max_length, end_id), "sequences")
     # One row for each padded length: max_length / STEP at most.
     histogram = sorted(tuple(r) for r in cut.groupBy("padded").count().collect())
     lengths, counts = np.array(histogram, dtype=np.int64).reshape(-1, 2).T
@@ -106,4 +115,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, max_length: int = MAX_LENGTH
     tasks = saved(cut.groupBy("padded", "task").count().select("padded", "task", F.coalesce(earlier, F.lit(0)).alias("earlier")), "tasks")
     position = F.col("shorter") + F.col("earlier") + F.col("place")
     placed = cut.join(tasks, ["padded", "task"]).join(plan, "padded").withColumn("position", position)
-    return placed.select("doc_id", "piece", "n_tokens", "bucket", F.floor(F.col("position") / F.col("batch_rows")).alias("batch"), (F.col("position") % F.col("batch_rows")).cast("int").alias("slot"))
+    return placed.select("doc_id", "piece", "n_tokens", "bucket", F.floor(F.col("position") / F.col("batch_rows")).alias("batch"), (F.col("position") % F.col("batch_rows")).cast("int").alias("slot"), "ids")
