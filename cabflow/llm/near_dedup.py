@@ -34,6 +34,11 @@ SMALL_BUCKET = 32
 # GROWTH times as many in each further one.
 LEADERS = 8
 GROWTH = 2
+# At last all texts of large buckets that are still in two classes are compared, this many against as many at a time.
+BLOCK_TEXTS = 256
+# The words of a text are counted in so many bins; what two texts share in each limits the words that can match.
+BINS = 128
+MOST_COUNTED = 2**16 - 1
 # Candidate ids are sent to all executors up to this number (32 MB), else shuffled.
 MOST_BROADCAST_IDS = 4_000_000
 BLOCK = 4096
@@ -170,6 +175,73 @@ def verified(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame
     return spread.join(left, "a").join(right, "b").select("a", "b", "words_a", "words_b").mapInArrow(check, "a long, b long")
 
 
+def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """id and the number of its words in each bin, as 16-bit numbers."""
+    for batch in batches:
+        lists = batch.column("words")
+        offsets, bins = lists.offsets.to_numpy(), lists.values.to_numpy() % BINS
+        counts = [np.minimum(np.bincount(bins[a:b], minlength=BINS), MOST_COUNTED).astype(np.uint16).tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+        yield pa.record_batch([batch.column("id"), pa.array(counts, pa.binary())], names=["id", "counts"])
+
+
+def may_align(a: np.ndarray, b: np.ndarray, total: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether texts with these word counts, ``total`` words in both, can reach ``similarity``."""
+    shared = np.minimum(a, b)
+    needed = np.ceil(total * similarity / (1 + similarity) - 1e-9)
+    return (shared.sum(axis=1, dtype=np.int64) >= needed) | (shared.max(axis=1) == MOST_COUNTED)
+
+
+def remaining_pairs(placed: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """Every pair of a large bucket that is still in two classes and may align.
+
+    A bucket is dealt into blocks, and each block meets itself and every other,
+    so that no task holds more than two blocks at a time.
+    """
+    large = placed.filter(F.col("size") > SMALL_BUCKET)
+    mixed = large.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("key")
+    texts = saved(large.join(mixed, "key").select("key", "id", "n", "root", F.ceil(F.col("size") / BLOCK_TEXTS).cast("int").alias("blocks")), "mixed")
+    counts = words.join(texts.select("id").distinct(), "id", "left_semi").select("id", "words").mapInArrow(word_counts, "id long, counts binary")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = texts.join(counts, "id").withColumn("block", block)
+    members = dealt.groupBy("key", "blocks", "block").agg(F.collect_list(F.struct("id", "n", "root", "block", "counts")).alias("texts"))
+    facing = members.select("key", "block", "texts", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    met = facing.groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(F.flatten(F.collect_list("texts")).alias("texts"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, low, high = batch.column("texts"), batch.column("low").to_numpy(), batch.column("high").to_numpy()
+            offsets, flat = lists.offsets.to_numpy(), lists.values
+            ids, n, root, place = (flat.field(name).to_numpy() for name in ("id", "n", "root", "block"))
+            for i, j, x, y in zip(offsets[:-1], offsets[1:], low, high):
+                left, right = (np.flatnonzero(place[i:j] == k) + i for k in (x, y))
+                near = (n[left][:, None] >= similarity * n[right]) & (n[right] >= similarity * n[left][:, None])
+                a, b = np.nonzero(near & (root[left][:, None] != root[right]))
+                a, b = left[a], right[b]
+                if x == y:
+                    a, b = a[a < b], b[a < b]
+                if not len(a):
+                    continue
+                bins = np.frombuffer(b"".join(flat.field("counts")[i:j].to_pylist()), dtype=np.uint16).reshape(-1, BINS)
+                for k in range(0, len(a), BLOCK):
+                    c, d = a[k : k + BLOCK], b[k : k + BLOCK]
+                    able = may_align(bins[c - i], bins[d - i], n[c].astype(np.int64) + n[d], similarity)
+                    c, d = ids[c[able]], ids[d[able]]
+                    yield pa.record_batch([pa.array(np.maximum(c, d)), pa.array(np.minimum(c, d))], names=["a", "b"])
+
+    return met.select("low", "high", "texts").mapInArrow(compare, "a long, b long").distinct()
+
+
+def joined(roots: DataFrame, links: DataFrame, turn: int) -> DataFrame:
+    """The classes after ``links`` connect some of them; these have grown in this turn."""
+    side = lambda name: roots.select(F.col("id").alias(name), F.col("root").alias(f"root_{name}"))
+    between = links.join(side("a"), "a", "left").join(side("b"), "b", "left")
+    merged = components(between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")), "a", "b").select(F.col("id").alias("root"), F.col("root").alias("higher"))
+    grown = F.when(F.col("higher").isNotNull(), turn).otherwise(F.col("grown")).alias("grown")
+    moved = roots.join(merged, "root", "left").select("id", F.coalesce("higher", "root").alias("root"), grown)
+    new = merged.select(F.col("root").alias("id"), F.col("higher").alias("root"), F.lit(turn).alias("grown"))
+    return saved(moved.union(new).groupBy("id").agg(F.min("root").alias("root"), F.max("grown").alias("grown")), "roots")
+
+
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: doc_id, class_id (smallest doc_id of its class), class_size and kept.
 
@@ -185,7 +257,9 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     comparison per text. Then every pair in a small bucket that is still in two
     classes is compared, and in a large bucket each text meets the next heaviest
     texts of other classes. This goes on, with ever more of them, for the classes
-    that grew in the last turn, until none grows.
+    that grew in the last turn, until none grows. What is then still in two
+    classes in a large bucket is compared pair by pair, so no link between texts
+    that share a bucket is missed.
     """
     prepare(docs.sparkSession)
     rows = saved(word_rows(docs).mapInArrow(sketch_rows, SKETCH_SCHEMA), "sketches")
@@ -212,14 +286,11 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         links = saved(verified(open_pairs(placed, similarity, turn), words, similarity), "verified")
         if links.isEmpty():
             break
-        side = lambda name: roots.select(F.col("id").alias(name), F.col("root").alias(f"root_{name}"))
-        between = links.join(side("a"), "a", "left").join(side("b"), "b", "left")
-        merged = components(between.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")), "a", "b").select(F.col("id").alias("root"), F.col("root").alias("higher"))
-        grown = F.when(F.col("higher").isNotNull(), turn).otherwise(F.col("grown")).alias("grown")
-        moved = roots.join(merged, "root", "left").select("id", F.coalesce("higher", "root").alias("root"), grown)
-        new = merged.select(F.col("root").alias("id"), F.col("higher").alias("root"), F.lit(turn).alias("grown"))
-        roots = saved(moved.union(new).groupBy("id").agg(F.min("root").alias("root"), F.max("grown").alias("grown")), "roots")
+        roots = joined(roots, links, turn)
         turn += 1
+    links = saved(verified(remaining_pairs(placed, words, similarity), words, similarity), "verified")
+    if not links.isEmpty():
+        roots = joined(roots, links, turn)
 
     classes = saved(texts.select("d1", "d2", "copies", F.col("first.doc_id").alias("id")).join(roots, "id", "left").select("d1", "d2", "copies", F.coalesce("root", "id").alias("class_id")), "classes")
     sizes = classes.groupBy("class_id").agg(F.sum("copies").alias("class_size"))
