@@ -131,9 +131,11 @@ def alike(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> bool:
 
 
 def word_rows(docs: DataFrame) -> DataFrame:
-    """doc_id and the hashed lower-case words of every whole text."""
+    """doc_id and the hashed lower-case words of every whole text; without letters and digits, its signs are its words."""
     plain = F.trim(F.regexp_replace(F.lower(text_column(docs)), r"[^\p{L}\p{N}]+", " "))
-    words = F.when(plain != "", F.transform(F.split(plain, " "), lambda w: F.hash(w))).otherwise(F.array().cast("array<int>"))
+    signs = F.regexp_replace(text_column(docs), r"[\s\p{Z}]+", "")
+    found = F.when(plain != "", F.split(plain, " ")).when(signs != "", F.split(signs, "")).otherwise(F.array().cast("array<string>"))
+    words = F.transform(found, lambda w: F.hash(w))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), words.alias("words"))
 
 
@@ -245,7 +247,7 @@ def joined(roots: DataFrame, links: DataFrame, turn: int) -> DataFrame:
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: doc_id, class_id (smallest doc_id of its class), class_size and kept.
 
-    NULL texts count as empty, and all texts without words are one class. Texts
+    NULL texts count as empty, and all texts of white space are one class. Texts
     of fewer than five words match only if their words are equal. Rows that
     repeat a document get its class; rows without a doc_id are in no class:
     class_id is NULL, and they are kept. An empty table gives no rows.

@@ -34,3 +34,9 @@ def test_large_family_of_edited_copies_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 16)
     found = {r.doc_id: r.class_id for r in near_dedup.near_groups(frame(spark, texts)).collect()}
     assert len(set(root)) > 1 and found == dict(enumerate(root))
+
+
+def test_texts_of_signs_alone_are_told_apart(spark):
+    texts = ["😀 😀 🎉 🎉 🎉", "*** --- ***", "😀😀🎉🎉🎉", " \t", None, "!?"]
+    found = {r.doc_id: r.class_id for r in near_dedup.near_groups(frame(spark, texts)).collect()}
+    assert found == {0: 0, 1: 1, 2: 0, 3: 3, 4: 3, 5: 5}
