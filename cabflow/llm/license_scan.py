@@ -1,10 +1,10 @@
 """Licence notices inside documents, found with DataFrame functions only.
 
 The shingles (three words in a row) of all notice templates form a vocabulary.
-Each document keeps its shingles of that vocabulary with their places. At each
-of them start overlapping windows of several lengths. MinHash bands over a window's shingles retrieve the
-templates it may hold, and the exact share of a template's shingles inside the
-window decides.
+Each document keeps its shingles of that vocabulary with their places. A shingle
+at its place in a template tells where the notice would start; shingles that
+agree on the start, but for some words added or left out, are counted together,
+and their share of the template's shingles decides.
 """
 
 from __future__ import annotations
@@ -15,14 +15,9 @@ from pyspark.sql import functions as F
 from cabflow.llm.common import prepare, text_column
 
 SHINGLE_WORDS = 3
-# Lengths in words: for a template of any length up to the last, one window holds
-# it and little else.
-WINDOWS = (8, 16, 32)
-# Eight bands of two rows: a window with 90 % of a template's shingles and no
-# others agrees in some band with probability 1 - (1 - 0.9 ** 2) ** 8 > 0.99999.
-BANDS = 8
-ROWS = 2
-# Two versions of one notice differ by a shingle or two, which this tells apart.
+# Starts may differ by this part of a template's length.
+DRIFT = 0.1
+# Versions of a long notice may all reach this; the one with the greatest share counts.
 CONTAINMENT = 0.9
 
 # Short notices by which texts declare their licence.
@@ -46,6 +41,7 @@ TEMPLATES = [
     ("CC-BY-ND-4.0", "licensed under cc by nd 4.0"),
     ("CC-BY-4.0", "licensed under a creative commons attribution 4.0 international license"),
     ("CC0-1.0", "to the extent possible under law the author has waived all copyright and related rights"),
+    ("Proprietary", "all rights reserved"),
     ("Proprietary", "all rights reserved no part of this work may be reproduced"),
 ]
 
@@ -63,15 +59,12 @@ def shingles(text: Column) -> Column:
     return F.transform(F.array(words), runs)[0]
 
 
-def bands(hashes: Column) -> Column:
-    """One key for each band: the smallest values of its hash functions."""
-    smallest = lambda seed: F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(seed))))
-    return F.array(*(F.xxhash64(F.lit(band), *(smallest(band * ROWS + row) for row in range(ROWS))) for band in range(BANDS)))
-
-
 def template_table(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
+    """One row per shingle of a template: template, license, wanted (how many differ), drift, place and h."""
     rows = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, license string, notice string")
-    return rows.select("template", "license", F.array_distinct(shingles(F.col("notice"))).alias("wanted"))
+    made = rows.select("template", "license", shingles(F.col("notice")).alias("all"))
+    drift = F.greatest(F.lit(2), F.ceil(F.size("all") * DRIFT)).cast("int").alias("drift")
+    return made.select("template", "license", F.size(F.array_distinct("all")).alias("wanted"), drift, F.posexplode("all").alias("place", "h"))
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
@@ -79,21 +72,28 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     Columns: doc_id, license, first_word (where its first notice starts, counted
     from 1) and containment (the best share of a template's shingles). Documents without a notice, NULL and empty texts have no rows.
-    A repeated doc_id counts as one document.
+    A repeated doc_id counts as one document. Where notices of two licences and
+    of like length overlap, the one with the greater share is reported.
     """
     spark = prepare(docs.sparkSession)
     table = template_table(spark, templates).collect()  # the templates given
-    vocabulary = sorted({h for row in table for h in row.wanted})
-    known = spark.createDataFrame(table, "template int, license string, wanted array<bigint>")
-    keys = known.select("template", "license", "wanted", F.explode(bands(F.col("wanted"))).alias("band"))
+    vocabulary = sorted({row.h for row in table})
+    known = F.broadcast(spark.createDataFrame(table, "template int, license string, wanted int, drift int, place int, h bigint"))
 
     placed = F.transform(shingles(text_column(docs)), lambda h, i: F.struct(i.alias("at"), h.alias("h")))
     hits = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.filter(placed, lambda x: x["h"].isin(vocabulary)).alias("hits")).filter(F.size("hits") > 0)
-    windows = hits.select("doc_id", "hits", F.explode("hits.at").alias("at")).select("*", F.explode(F.array(*map(F.lit, WINDOWS))).alias("length"))
-    inside = F.filter("hits", lambda x: (x["at"] >= F.col("at")) & (x["at"] < F.col("at") + F.col("length") - SHINGLE_WORDS + 1))
-    looked = windows.select("doc_id", "at", F.array_distinct(F.transform(inside, lambda x: x["h"])).alias("found"))
-    # The templates given, eight rows each.
-    retrieved = looked.select("*", F.explode(bands(F.col("found"))).alias("band")).join(F.broadcast(keys), "band")
-    share = F.size(F.array_intersect("found", "wanted")) / F.size("wanted")
-    matches = retrieved.select("doc_id", "at", "license", share.alias("share")).filter(F.col("share") >= containment)
-    return matches.groupBy("doc_id", "license").agg((F.min("at") + 1).alias("first_word"), F.max("share").alias("containment"))
+    each = hits.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", F.explode("hits").alias("hit")).select("row", "doc_id", "hit.at", "hit.h")
+    # Two ranges of starts that overlap by half: starts no further apart than the drift share one.
+    nearest = F.floor((F.col("at") - F.col("place")) / F.col("drift"))
+    votes = each.join(known, "h").withColumn("start", F.explode(F.array(nearest, nearest - 1)))
+    counted = votes.groupBy("row", "doc_id", "template", "license", "wanted", "start").agg(F.size(F.collect_set("h")).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
+    notices = counted.withColumn("share", F.col("n") / F.col("wanted")).filter(F.col("share") >= containment)
+    found = notices.groupBy("row", "doc_id").agg(F.collect_set(F.struct("license", "wanted", "first", "last", "share")).alias("found"))
+
+    def better(x: Column, y: Column) -> Column:
+        overlap = (x["first"] <= y["last"]) & (y["first"] <= x["last"])
+        return overlap & (x["license"] != y["license"]) & (x["share"] > y["share"]) & (2 * x["wanted"] >= y["wanted"])
+
+    best = F.filter("found", lambda y: ~F.exists("found", lambda x: better(x, y)))
+    matches = found.select("doc_id", F.explode(best).alias("m")).select("doc_id", "m.*")
+    return matches.groupBy("doc_id", "license").agg((F.min("first") + 1).alias("first_word"), F.max("share").alias("containment"))
