@@ -9,6 +9,8 @@ and their share of the template's shingles decides.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,6 @@ TEMPLATES = [
     ("MIT", "licensed under the mit license"),
     ("MIT", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("GPL-3.0", "this work is licensed under the gnu general public license version 3"),
-    ("GPL-3.0", "either version 3 of the license or at your option any later version"),
     ("GPL-2.0", "licensed under the gnu general public license version 2"),
     ("LGPL", "licensed under the gnu lesser general public license"),
     ("AGPL-3.0", "licensed under the gnu affero general public license version 3"),
@@ -45,6 +46,14 @@ TEMPLATES = [
     ("Proprietary", "all rights reserved no part of this work may be reproduced"),
 ]
 
+# The headers of source files under a GNU licence: versions and names differ by few words.
+GNU_HEADER = "you can redistribute it and or modify it under the terms of the gnu {} public license as published by the free software foundation either version {} of the license or at your option any later version"
+GNU_LICENSES = [("GPL-2.0", "general", "2"), ("GPL-3.0", "general", "3"), ("LGPL-2.1", "lesser general", "2.1"), ("LGPL-3.0", "lesser general", "3"), ("AGPL-3.0", "affero general", "3")]
+TEMPLATES += [(license, GNU_HEADER.format(name, version)) for license, name, version in GNU_LICENSES]
+
+# Whole licence texts, without the advice on their use that may follow the terms.
+TEMPLATES += [(path.stem, path.read_text().split("END OF TERMS AND CONDITIONS")[0]) for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
+
 
 def shingles(text: Column) -> Column:
     """Hashes of every three lower-case words in a row."""
