@@ -9,10 +9,12 @@ from cabflow.llm.byte_bpe import encode_documents
 from cabflow.llm.common import prepare
 from cabflow.llm.exact_dedup import exact_groups
 from cabflow.llm.license_scan import scan_licenses
+from cabflow.llm.middle import fill_in_middle, restored
 from cabflow.llm.near_dedup import near_groups
 from cabflow.llm.packing import pack_documents
 from cabflow.llm.pseudonyms import pseudonymise
 from cabflow.llm.quality import fit_quality, score_quality
+from cabflow.llm.repeats import without_repeats
 from cabflow.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from cabflow.llm.toxicity import fit_toxicity, score_toxicity
 from cabflow.session import new_work_dir
@@ -80,3 +82,15 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents cut into sequences and packed into training batches."""
     return pack_documents(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
+
+
+def middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents rearranged for fill-in-the-middle training, and the texts rebuilt from that."""
+    made = fill_in_middle(documents(spark, data_dir))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that stand in an earlier place."""
+    return without_repeats(documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
