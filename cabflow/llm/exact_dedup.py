@@ -177,9 +177,15 @@ def exact_groups(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, hash_bits: i
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with the columns they came with.
+    """One row for each different text, with the columns it came with.
 
-    Rows that repeat the doc_id that stays are all kept.
+    Of rows that repeat the doc_id that stays, one with this text is kept.
     """
-    kept = exact_groups(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    kept = saved(exact_groups(docs).filter("kept").groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("rows")), "kept")
+
+    def rows_of(ids: DataFrame) -> DataFrame:
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+
+    repeated = rows_of(kept.filter("rows > 1"))
+    one_each = repeated.withColumn("normal text", normal_text(text_column(repeated))).dropDuplicates(["doc_id", "normal text"]).drop("normal text")
+    return rows_of(kept.filter("rows = 1")).unionByName(one_each)

@@ -23,10 +23,11 @@ from cabflow.llm.common import prepare, saved, shuffle_width, text_column
 from cabflow.llm.components import components
 
 RUN_WORDS = 5
-# Two texts at the threshold whose changes are spread evenly agree in a given
-# pair with probability 0.15, so in one of 32 with 0.994; texts that share 80 %
-# of their runs agree in a pair with 0.64, so they are never missed in practice.
 SKETCHES = 32
+# One changed word spoils most five-word runs of a short text, so short texts have more sketches, of shorter runs.
+SHORT_TEXT = 64
+SHORT_RUN_WORDS = 3
+SHORT_SKETCHES = 16
 SIMILARITY = 0.8
 # Up to this size all pairs of a bucket are compared.
 SMALL_BUCKET = 32
@@ -34,11 +35,11 @@ SMALL_BUCKET = 32
 # GROWTH times as many in each further one.
 LEADERS = 8
 GROWTH = 2
-# At last all texts of large buckets that are still in two classes are compared, this many against as many at a time.
-BLOCK_TEXTS = 256
+# At last all texts of large buckets that are still in two classes are compared, in blocks of so many texts or words.
+BLOCK_TEXTS = 1024
+BLOCK_WORDS = 4_000_000
 # The words of a text are counted in so many bins; what two texts share in each limits the words that can match.
 BINS = 128
-MOST_COUNTED = 2**16 - 1
 # Candidate ids are sent to all executors up to this number (32 MB), else shuffled.
 MOST_BROADCAST_IDS = 4_000_000
 BLOCK = 4096
@@ -52,13 +53,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def run_hashes(words: np.ndarray) -> np.ndarray:
-    """A hash for each run of five words and its occurrence number; short texts are one run."""
+def run_hashes(words: np.ndarray, length: int = RUN_WORDS) -> np.ndarray:
+    """A hash for each run of ``length`` words and its occurrence number; shorter texts are one run."""
     w = words.astype(np.uint64)
-    if len(w) < RUN_WORDS:
-        w = np.concatenate([w, np.full(RUN_WORDS - len(w), 1 << 40, dtype=np.uint64)])
-    n = len(w) - RUN_WORDS + 1
-    runs = mix(sum(w[i : i + n] * PLACE[i] for i in range(RUN_WORDS)))
+    if len(w) < length:
+        w = np.concatenate([w, np.full(length - len(w), 1 << 40, dtype=np.uint64)])
+    n = len(w) - length + 1
+    runs = mix(sum(w[i : i + n] * PLACE[i] for i in range(length)))
     order = np.argsort(runs, kind="stable")
     ordered = runs[order]
     first = np.concatenate([[True], ordered[1:] != ordered[:-1]])
@@ -78,7 +79,13 @@ def two_smallest(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def sketch(words: np.ndarray) -> np.ndarray:
     """One 64-bit key for each hash function: its two smallest runs, in text order."""
-    runs = run_hashes(words)
+    if len(words) > SHORT_TEXT:
+        return ordered_pairs(run_hashes(words))
+    short = ordered_pairs(run_hashes(words, SHORT_RUN_WORDS))[:SHORT_SKETCHES]
+    return np.concatenate([ordered_pairs(run_hashes(words)), short ^ SHORT_RUN_WORDS])
+
+
+def ordered_pairs(runs: np.ndarray) -> np.ndarray:
     if len(runs) > BLOCK:
         # The smallest of all are among the smallest of each block.
         blocks = [np.concatenate(two_smallest(runs[i : i + BLOCK])) + i for i in range(0, len(runs), BLOCK)]
@@ -152,7 +159,7 @@ def sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digests.append(hashlib.blake2b(words.tobytes(), digest_size=16).digest())
             keys.append(sketch(words))
         parts = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
-        at = pa.array(np.arange(0, SKETCHES * len(keys) + 1, SKETCHES), pa.int32())
+        at = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
         flat_keys = pa.array(np.concatenate(keys) if keys else np.zeros(0, dtype=np.int64))
         yield pa.record_batch([batch.column("doc_id"), pa.array(parts[:, 0]), pa.array(parts[:, 1]), lists, pa.ListArray.from_arrays(at, flat_keys)], names=["doc_id", "d1", "d2", "words", "keys"])
 
@@ -177,58 +184,91 @@ def verified(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame
     return spread.join(left, "a").join(right, "b").select("a", "b", "words_a", "words_b").mapInArrow(check, "a long, b long")
 
 
-def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """id and the number of its words in each bin, as 16-bit numbers."""
-    for batch in batches:
-        lists = batch.column("words")
-        offsets, bins = lists.offsets.to_numpy(), lists.values.to_numpy() % BINS
-        counts = [np.minimum(np.bincount(bins[a:b], minlength=BINS), MOST_COUNTED).astype(np.uint16).tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-        yield pa.record_batch([batch.column("id"), pa.array(counts, pa.binary())], names=["id", "counts"])
-
+def numbered_words(words: np.ndarray) -> np.ndarray:
+    """The words in order of their hashes, repeated ones told apart by their number."""
+    ordered = np.sort(words).astype(np.int64)
+    at = np.arange(len(ordered))
+    first = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)]
+    return (ordered << 32) + at - np.maximum.accumulate(np.where(first, at, 0))
 
-def may_align(a: np.ndarray, b: np.ndarray, total: np.ndarray, similarity: float) -> np.ndarray:
-    """Whether texts with these word counts, ``total`` words in both, can reach ``similarity``."""
-    shared = np.minimum(a, b)
-    needed = np.ceil(total * similarity / (1 + similarity) - 1e-9)
-    return (shared.sum(axis=1, dtype=np.int64) >= needed) | (shared.max(axis=1) == MOST_COUNTED)
 
+def links_between(words: list[np.ndarray], roots: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray]], similarity: float) -> list[tuple[int, int]]:
+    """Links that join texts of different classes, none between texts that others join already.
 
-def remaining_pairs(placed: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
-    """Every pair of a large bucket that is still in two classes and may align.
+    Most pairs are ruled out by the words they share in each bin, most others by
+    the words they share at all; what is left is aligned.
+    """
+    size = np.array([len(w) for w in words])
+    bins = np.stack([np.minimum(np.bincount(w % BINS, minlength=BINS), 2**16 - 1) for w in words]).astype(np.uint16)
+    numbered: dict[int, np.ndarray] = {}
+    parent = {int(root): int(root) for root in roots}
+
+    def top(root: int) -> int:
+        while parent[root] != root:
+            parent[root] = root = parent[parent[root]]
+        return root
+
+    def shared(a: int, b: int) -> int:
+        for text in (a, b):
+            if text not in numbered:
+                numbered[text] = numbered_words(words[text])
+        both = np.concatenate([numbered[a], numbered[b]])
+        both.sort()
+        return int(np.count_nonzero(both[1:] == both[:-1]))
+
+    links = []
+    for left, right in pairs:
+        needed = np.ceil((size[left] + size[right]) * similarity / (1 + similarity) - 1e-9)
+        most = np.minimum(bins[left], bins[right])
+        able = (most.sum(axis=1, dtype=np.int64) >= needed) | (most.max(axis=1, initial=0) == 2**16 - 1)
+        for a, b, least in zip(left[able].tolist(), right[able].tolist(), needed[able]):
+            x, y = top(int(roots[a])), top(int(roots[b]))
+            if x != y and shared(a, b) >= least and alike(words[a], words[b], similarity):
+                parent[max(x, y)] = min(x, y)
+                links.append((a, b))
+    return links
+
+
+def remaining_links(placed: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
+    """Links between texts of a large bucket that are still in two classes.
 
     A bucket is dealt into blocks, and each block meets itself and every other,
-    so that no task holds more than two blocks at a time.
+    so that no task holds more than two blocks at a time. All pairs are judged,
+    but only links that join two classes leave the task.
     """
     large = placed.filter(F.col("size") > SMALL_BUCKET)
-    mixed = large.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("key")
-    texts = saved(large.join(mixed, "key").select("key", "id", "n", "root", F.ceil(F.col("size") / BLOCK_TEXTS).cast("int").alias("blocks")), "mixed")
-    counts = words.join(texts.select("id").distinct(), "id", "left_semi").select("id", "words").mapInArrow(word_counts, "id long, counts binary")
+    blocks = F.ceil(F.greatest(F.max("size") / BLOCK_TEXTS, F.sum("n") / BLOCK_WORDS)).cast("int")
+    mixed = large.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), blocks.alias("blocks")).filter("low <> high").select("key", "blocks")
+    texts = saved(large.join(mixed, "key").select("key", "id", "root", "blocks"), "mixed")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = texts.join(counts, "id").withColumn("block", block)
-    members = dealt.groupBy("key", "blocks", "block").agg(F.collect_list(F.struct("id", "n", "root", "block", "counts")).alias("texts"))
+    dealt = texts.join(words.select("id", "words"), "id").withColumn("block", block)
+    members = dealt.groupBy("key", "blocks", "block").agg(F.collect_list(F.struct("id", "root", "block", "words")).alias("texts"))
     facing = members.select("key", "block", "texts", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     met = facing.groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(F.flatten(F.collect_list("texts")).alias("texts"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists, low, high = batch.column("texts"), batch.column("low").to_numpy(), batch.column("high").to_numpy()
-            offsets, flat = lists.offsets.to_numpy(), lists.values
-            ids, n, root, place = (flat.field(name).to_numpy() for name in ("id", "n", "root", "block"))
-            for i, j, x, y in zip(offsets[:-1], offsets[1:], low, high):
-                left, right = (np.flatnonzero(place[i:j] == k) + i for k in (x, y))
-                near = (n[left][:, None] >= similarity * n[right]) & (n[right] >= similarity * n[left][:, None])
-                a, b = np.nonzero(near & (root[left][:, None] != root[right]))
-                a, b = left[a], right[b]
-                if x == y:
-                    a, b = a[a < b], b[a < b]
-                if not len(a):
-                    continue
-                bins = np.frombuffer(b"".join(flat.field("counts")[i:j].to_pylist()), dtype=np.uint16).reshape(-1, BINS)
-                for k in range(0, len(a), BLOCK):
-                    c, d = a[k : k + BLOCK], b[k : k + BLOCK]
-                    able = may_align(bins[c - i], bins[d - i], n[c].astype(np.int64) + n[d], similarity)
-                    c, d = ids[c[able]], ids[d[able]]
-                    yield pa.record_batch([pa.array(np.maximum(c, d)), pa.array(np.minimum(c, d))], names=["a", "b"])
+            lists, low, high = batch.column("texts"), batch.column("low").to_pylist(), batch.column("high").to_pylist()
+            offsets = lists.offsets.to_pylist()
+            for i, (x, y) in enumerate(zip(low, high)):
+                held = lists.values.slice(offsets[i], offsets[i + 1] - offsets[i])
+                ids, roots, place = (held.field(name).to_numpy() for name in ("id", "root", "block"))
+                at, flat = held.field("words").offsets.to_numpy(), held.field("words").values.to_numpy()
+                found = [flat[a:b] for a, b in zip(at[:-1], at[1:])]
+                size = np.diff(at)
+                left, right = np.flatnonzero(place == x), np.flatnonzero(place == y)
+
+                def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                    for a in left:
+                        near = right[(roots[right] != roots[a]) & (size[a] >= similarity * size[right]) & (size[right] >= similarity * size[a])]
+                        near = near[near > a] if x == y else near
+                        if len(near):
+                            yield np.full(len(near), a), near
+
+                links = links_between(found, roots, pairs(), similarity) if len(left) and len(right) else []
+                if links:
+                    a, b = ids[np.array(links)].T
+                    yield pa.record_batch([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
 
     return met.select("low", "high", "texts").mapInArrow(compare, "a long, b long").distinct()
 
@@ -290,7 +330,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             break
         roots = joined(roots, links, turn)
         turn += 1
-    links = saved(verified(remaining_pairs(placed, words, similarity), words, similarity), "verified")
+    links = saved(remaining_links(placed, words, similarity), "verified")
     if not links.isEmpty():
         roots = joined(roots, links, turn)
 
