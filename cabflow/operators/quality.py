@@ -107,6 +107,22 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, parent_
     return child.join(orphans, column, "left_semi")
 
 
+def row_checks() -> dict[str, Column]:
+    """What core asks of a single trip: the name of each check and when a trip breaks it."""
+    checks = {f"not_null_{c}": F.col(c).isNull() for c in S.TRIP_COLUMNS if c != "passenger_count"}
+    checks |= {f"non_zero_{c}": non_zero_violation(c) for c in S.COORDINATES}
+    return checks | {
+        "accepted_vendor_id": accepted_values_violation("vendor_id", S.ACCEPTED_VENDORS),
+        "between_passenger_count": between_violation("passenger_count", *S.PASSENGER_RANGE),
+        "pickup_before_dropoff": expression_violation("tpep_dropoff_datetime >= tpep_pickup_datetime"),
+    }
+
+
+def failed_row_checks() -> Column:
+    """Names of the row checks that a trip fails, in alphabetical order and joined by commas; empty if none."""
+    return F.concat_ws(",", *[F.when(broken, name) for name, broken in sorted(row_checks().items())])
+
+
 # --------------------------------------------------------------------- suite
 
 

@@ -74,6 +74,10 @@ TYPED_COLUMNS = [
 ]
 TRIP_COLUMNS = [name for name, _, _ in TYPED_COLUMNS]
 
+# Cleaned trips: repaired distances and estimated passenger counts need more places.
+_CLEANED = {"trip_distance": CLEAN_DISTANCE, "passenger_count": CLEAN_PASSENGERS}
+TRIP_SCHEMA = T.StructType([T.StructField(name, _CLEANED.get(name, kind)) for name, _, kind in TYPED_COLUMNS])
+
 NATURAL_KEY = ["vendor_id", "tpep_pickup_datetime", "pickup_longitude", "pickup_latitude"]
 COORDINATES = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
 CHARGE_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge"]

@@ -153,11 +153,14 @@ def header_layout(lines: DataFrame, columns: Sequence[str] = BINDABLE_COLUMNS) -
     )
 
 
-def bind_lines(lines: DataFrame, broadcast_headers: bool = True, columns: Sequence[str] = BINDABLE_COLUMNS) -> DataFrame:
+def bind_lines(
+    lines: DataFrame, broadcast_headers: bool = True, columns: Sequence[str] = BINDABLE_COLUMNS, places: Sequence[str] = ()
+) -> DataFrame:
     """Data lines with their fields bound to column names by each file's header.
 
     Output: file_path, line_number, line, field_count, header_fields and one
-    trimmed text column per bindable column (NULL when the header lacks it).
+    trimmed text column per bindable column (NULL when the header lacks it). For
+    the columns in ``places``, pos_COLUMN tells where the header has them.
     """
     layout = header_layout(lines, columns)
     data = lines.filter(F.col("line_number") > 1).withColumn("fields", split_fields(F.col("line")))
@@ -173,6 +176,7 @@ def bind_lines(lines: DataFrame, broadcast_headers: bool = True, columns: Sequen
         F.size("fields").alias("field_count"),
         "header_fields",
         *bound,
+        *[f"pos_{c}" for c in places],
     )
 
 
@@ -192,12 +196,17 @@ def parse_time(c: Column) -> Column:
     return F.try_to_timestamp(c, F.lit(TIME_TEXT)).cast(T.TimestampNTZType())
 
 
+def wrong_time(column: str) -> Column:
+    """The column holds text that is no valid time."""
+    text = null_token(F.col(column))
+    return text.isNotNull() & parse_time(text).isNull()
+
+
 def rejection_reason(time_columns: Sequence[str] = S.RAW_TIME_COLUMNS) -> Column:
     """'field_count', 'bad_timestamp' or NULL for a bound line."""
     bad_time = None
     for c in time_columns:
-        v = null_token(F.col(c))
-        cond = v.isNotNull() & parse_time(v).isNull()
+        cond = wrong_time(c)
         bad_time = cond if bad_time is None else bad_time | cond
     return F.when(F.col("field_count") != F.col("header_fields"), F.lit("field_count")).when(bad_time, F.lit("bad_timestamp"))
 

@@ -14,6 +14,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(sc._jsc.hadoopConfiguration()).exists(found)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return [entry.getPath().getName() for entry in folder.getFileSystem(sc._jsc.hadoopConfiguration()).listStatus(folder)]
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
