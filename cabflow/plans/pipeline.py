@@ -8,8 +8,6 @@ as the next run's previous state chains the runs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,80 +82,6 @@ def update_core(spark: SparkSession, staging: DataFrame, previous_path: str | No
     return apply_increment(spark, previous, increment, S.NATURAL_KEY, out_path, increment.count())
 
 
-@dataclass
-class TripTables:
-    """Folders of the raw, staging and core tables of one pipeline state."""
-
-    raw: str
-    staging: str
-    core: str
-
-
-@dataclass
-class TripsRefresh:
-    """What one files-to-core run produced."""
-
-    tables: TripTables
-    core: DataFrame
-    raw_row_count: int
-    loaded_files: list[str]
-
-
-def stamped_by_load(raw: DataFrame, appended: DataFrame, now) -> DataFrame:
-    """The raw table with ``now`` as the load stamp of all rows from the files of ``appended``."""
-    source = ["source_file", "source_file_size", "source_file_modified"]
-    files = appended.select(*source).distinct().withColumn("__loaded", F.lit(True))
-    stamp = F.when(F.col("__loaded"), F.lit(now).cast("timestamp_ntz")).otherwise(F.col(S.LOAD_STAMP))
-    return raw.join(files, source, "left").withColumn(S.LOAD_STAMP, stamp).select(*S.RAW_COLUMNS)
-
-
-def refresh_trips(
-    spark: SparkSession,
-    landing_dir: str,
-    current: TripTables,
-    nxt: TripTables,
-    now,
-    listing: DataFrame | None = None,
-    quarantine_path: str | None = None,
-    by_month: bool = False,
-) -> TripsRefresh:
-    """Landing files to core in one call: load new files into raw, then update
-    staging and core incrementally.
-
-    Steps run in order and any failure propagates, so no later step runs on a
-    partial input. Every row the load appends (and any row it stamps) counts as
-    loaded at ``now``, which is after every earlier stamp, so staging and core
-    take exactly those rows as their increment. That holds for rows whose file
-    brought a load stamp of its own, too; raw keeps that stamp. A second run with
-    no new files changes nothing.
-
-    With ``by_month`` staging and core are kept in pickup-month folders at the
-    ``nxt`` paths and only the months an increment touches are rewritten.
-    """
-    from cabflow.sources.ingest import ingest_landing_files
-
-    configure(spark)
-    load = ingest_landing_files(
-        spark,
-        landing_dir,
-        current.raw,
-        now,
-        listing=listing,
-        out_raw_path=None if nxt.raw == current.raw else nxt.raw,
-        quarantine_path=quarantine_path,
-    )
-    raw = spark.read.parquet(load.raw_path)
-    if load.own_stamps:
-        raw = stamped_by_load(raw, load.appended, now)
-    if by_month:
-        staging = update_staging_by_month(spark, raw, nxt.staging)
-        core = update_core_by_month(spark, staging, nxt.core).select(*S.TRIP_COLUMNS)
-    else:
-        staging = update_staging(spark, raw, current.staging, nxt.staging)
-        core = update_core(spark, staging, current.core, nxt.core)
-    return TripsRefresh(TripTables(load.raw_path, nxt.staging, nxt.core), core, load.raw_row_count, load.loaded_files)
-
-
 STAR_BUILDERS = {
     S.DIM_DATE: star.dim_date,
     S.DIM_LOCATION: star.dim_location,
@@ -299,9 +223,11 @@ def upsert_touched_months(
     each touched month can be recomputed from its own old rows and the
     increment. Only those months are read (partition pruning); the new months
     are first written to ``work_path`` and then swapped in with a dynamic
-    partition overwrite, so folders of untouched months keep their files.
+    partition overwrite, so folders of untouched months keep their files. A swap
+    that was interrupted is finished first, so it can't undo this one later.
     """
     configure(spark)
+    finish_swap(spark, table_path)
     keys = keys or S.NATURAL_KEY
     inc, n = materialize(spark, increment.select(*S.TRIP_COLUMNS).withColumn("pickup_month", month_of()), "increment")
     # One value per calendar month an increment touches: bounded by the calendar.

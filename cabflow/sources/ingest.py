@@ -23,7 +23,6 @@ class IngestResult:
     raw_path: str
     raw_row_count: int
     loaded_files: list[str] = field(default_factory=list)
-    own_stamps: bool = False  # whether some rows came with a load stamp of their own
 
 
 def read_raw_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -96,7 +95,6 @@ def ingest_landing_files(
     if target != raw_path and raw is not None:
         L.stamp_load_time(raw, now).write.mode("errorifexists").parquet(target)
 
-    own_stamps = False
     rejected = spark.createDataFrame([], "file_path string, line_number int, reason string, line string")
     if paths:
         files = spark.createDataFrame(todo, todo_df.schema)
@@ -109,7 +107,6 @@ def ingest_landing_files(
                 rejected.write.mode("append").parquet(quarantine_path)
                 rejected = spark.read.parquet(quarantine_path).join(files.select("file_path"), "file_path", "left_semi")
             landing_rows(bound, files, now, small).write.mode("append").parquet(target)
-            own_stamps = not L.accepted_rows(bound).filter(F.col(S.LOAD_STAMP).isNotNull()).isEmpty()
         finally:
             bound.unpersist()
         table = spark.read.parquet(target).select(*S.RAW_COLUMNS)
@@ -130,5 +127,4 @@ def ingest_landing_files(
         raw_path=target,
         raw_row_count=table.count(),
         loaded_files=paths,
-        own_stamps=own_stamps,
     )

@@ -116,6 +116,20 @@ def test_a_stopped_month_swap_is_finished_by_the_next_run(spark, workdir, monkey
     assert sorted(map(tuple, out.select(*S.TRIP_COLUMNS).collect())) == sorted(map(tuple, cleaning.build_staging(raw_df(spark, *load1, *load2)).collect()))
 
 
+def test_a_correction_after_a_stopped_month_swap_stays(spark, workdir):
+    table = os.path.join(workdir, "by_month")
+    staged = lambda **changes: cleaning.build_staging(raw_df(spark, row(**changes)))
+    pipeline.write_by_month(staged(), table)
+    # The rebuilt month of a run that stopped before its swap.
+    rebuilt = os.path.join(workdir, "rebuilt")
+    pipeline.write_by_month(staged(tip_amount="11.00", created_timestamp=LOAD_2), rebuilt)
+    pipeline.note_swap(spark, table, rebuilt, False)
+    newer = staged(tip_amount="22.00", created_timestamp=LOAD_2 + dt.timedelta(days=1))
+    pipeline.upsert_touched_months(spark, table, newer, os.path.join(workdir, "tmp"))
+    pipeline.finish_swap(spark, table)
+    assert [r.tip_amount for r in spark.read.parquet(table).collect()] == [Decimal("22.00")]
+
+
 def test_replay_equals_full_build_apart_from_imputation(spark, workdir):
     raw = raw_df(
         spark,

@@ -106,39 +106,6 @@ def test_supplied_load_stamps_are_kept(spark, workdir):
     assert sorted(r.created_timestamp for r in out) == [supplied, NOW]
 
 
-def test_refresh_trips_twice_changes_nothing(spark, workdir):
-    from cabflow.plans import pipeline
-
-    landing = os.path.join(workdir, "landing")
-    landing_folder(landing)
-    raw = os.path.join(workdir, "raw")
-    first = pipeline.refresh_trips(
-        spark, landing, pipeline.TripTables(raw, None, None), pipeline.TripTables(raw, os.path.join(workdir, "stg1"), os.path.join(workdir, "core1")), NOW
-    )
-    assert sorted(first.loaded_files) == ["in/a.csv", "in/b.csv", "in/c.csv", "in/d.csv"]
-    second = pipeline.refresh_trips(
-        spark, landing, first.tables, pipeline.TripTables(raw, os.path.join(workdir, "stg2"), os.path.join(workdir, "core2")), NOW
-    )
-    assert second.loaded_files == [] and second.raw_row_count == first.raw_row_count
-    assert sorted(map(tuple, second.core.collect())) == sorted(map(tuple, first.core.collect()))
-
-
-@pytest.mark.parametrize("by_month", [False, True])
-def test_files_with_an_older_stamp_of_their_own_reach_core(spark, workdir, by_month):
-    from cabflow.plans import pipeline
-
-    landing = os.path.join(workdir, "landing")
-    tables = [pipeline.TripTables(os.path.join(workdir, "raw"), os.path.join(workdir, f"s{i}"), os.path.join(workdir, f"c{i}")) for i in (0, 1, 2)]
-    write(landing, "in/first.csv", HEADER + "\n" + LINE)
-    pipeline.refresh_trips(spark, landing, tables[0], tables[1], NOW, by_month=by_month)
-    write(landing, "in/stamped.csv", HEADER + ",created_timestamp\n2" + LINE[1:] + ",2016-01-05 00:00:00")
-    later = NOW + dt.timedelta(days=1)
-    run = pipeline.refresh_trips(spark, landing, tables[1], tables[1] if by_month else tables[2], later, by_month=by_month)
-    assert sorted((r.vendor_id, r.created_timestamp) for r in run.core.collect()) == [(1, NOW), (2, later)]
-    raw = spark.read.parquet(run.tables.raw)
-    assert raw.filter("vendorid = '2'").first().created_timestamp == dt.datetime(2016, 1, 5)
-
-
 def test_line_numbers_are_exact_across_splits(spark, workdir):
     # A made-up file large enough to be read as several splits.
     write(workdir, "x/big.csv", "\n".join(f"{i},{'a' * 60}" for i in range(1, 60001)) + "\n")
@@ -157,23 +124,6 @@ def test_line_numbers_are_exact_across_splits(spark, workdir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
 
-def test_refresh_trips_by_month_equals_copy_on_write(spark, workdir):
-    from cabflow.plans import pipeline
-
-    landing = os.path.join(workdir, "landing")
-    landing_folder(landing)
-    raw_a, raw_b = os.path.join(workdir, "raw_a"), os.path.join(workdir, "raw_b")
-    months = pipeline.TripTables(raw_a, os.path.join(workdir, "stg_m"), os.path.join(workdir, "core_m"))
-    by_month = pipeline.refresh_trips(spark, landing, months, months, NOW, by_month=True)
-    again = pipeline.refresh_trips(spark, landing, months, months, NOW, by_month=True)
-    plain = pipeline.refresh_trips(
-        spark, landing, pipeline.TripTables(raw_b, None, None), pipeline.TripTables(raw_b, os.path.join(workdir, "s"), os.path.join(workdir, "c")), NOW
-    )
-    assert again.loaded_files == []
-    assert sorted(map(tuple, by_month.core.collect())) == sorted(map(tuple, plain.core.collect()))
-    assert sorted(map(tuple, again.core.collect())) == sorted(map(tuple, plain.core.collect()))
-
-
 @pytest.mark.parametrize("scheme", ["", "file://"])
 def test_files_with_unusual_names_load_once(spark, workdir, scheme):
     landing = os.path.join(workdir, "it's here")
