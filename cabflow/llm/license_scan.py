@@ -1,10 +1,14 @@
 """Licence notices inside documents, found with DataFrame functions only.
 
-The shingles (three words in a row) of all notice templates form a vocabulary.
-Each document keeps its shingles of that vocabulary with their places. A shingle
-at its place in a template tells where the notice would start; shingles that
-agree on the start, but for some words added or left out, are counted together,
-and their share of the template's shingles decides.
+Windows of text are compared with the templates by MinHash, over the three-word
+shingles that occur in any template. Windows are a few times as long as the
+templates they may hold and overlap, so that each notice lies whole in one. A
+window and a template that agree in one of BANDS hash values become a candidate.
+
+For a candidate, every shingle at its place in the template tells where the
+notice would start; shingles that agree on the start, but for some words added or
+left out, are counted together, and their exact share of the template's shingles
+decides.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from cabflow.llm.common import prepare, text_column
 SHINGLE_WORDS = 3
 # Starts may differ by this part of a template's length.
 DRIFT = 0.1
+# A notice fills at least a fifth of its window's shingles, so a band finds it with a chance of 0.2, and one of 32 with 0.999.
+BANDS = 32
 # Versions of a long notice may all reach this; the one with the greatest share counts.
 CONTAINMENT = 0.9
 
@@ -76,6 +82,34 @@ def template_table(spark: SparkSession, templates: list[tuple[str, str]]) -> Dat
     return made.select("template", "license", F.size(F.array_distinct("all")).alias("wanted"), drift, F.posexplode("all").alias("place", "h"))
 
 
+def band_keys(size: int, found: Column) -> Column:
+    """A key for each band: the smallest hash of the shingles ``found``, for windows that fit templates of up to ``size``."""
+    least = lambda band: F.array_min(F.transform(found, lambda h: F.xxhash64(h, band)))
+    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.xxhash64(F.lit(size), band, least(band)))
+
+
+def window_keys(hits: Column, size: int, fewest: int) -> Column:
+    """Band keys of the windows for templates of up to ``size`` shingles.
+
+    A window starts at the first hit in each stretch of half that size and is four
+    stretches long. Those with fewer than ``fewest`` hits hold no whole template.
+    """
+    step, length = max(1, size // 2), 2 * max(2, size)
+    cell = lambda hit: F.floor(hit["at"] / step)
+
+    def begins(hit: Column, i: Column) -> Column:
+        first = F.coalesce(cell(F.get(hits, i - 1)) != cell(hit), F.lit(True))
+        return F.when(first & (F.get(hits, i + (fewest - 1))["at"] < hit["at"] + length), i)
+
+    def content(i: Column) -> Column:
+        inside = F.filter(F.slice(hits, i + 1, length), lambda x: x["at"] < F.get(hits, i)["at"] + length)
+        return F.transform(inside, lambda x: x["h"])
+
+    # As elements of an array, the contents are made once, not for every band.
+    contents = F.transform(F.array_compact(F.transform(hits, begins)), content)
+    return F.flatten(F.transform(contents, lambda found: band_keys(size, found)))
+
+
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """One row per document and licence found in it.
 
@@ -89,12 +123,28 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     vocabulary = sorted({row.h for row in table})
     known = F.broadcast(spark.createDataFrame(table, "template int, license string, wanted int, drift int, place int, h bigint"))
 
+    # Templates of like length share their windows.
+    wanted = {row.template: row.wanted for row in table}
+    sizes = {template: 1 << (n - 1).bit_length() for template, n in wanted.items()}
+    sets = known.groupBy("template").agg(F.collect_set("h").alias("found"))
+    by_size = [sets.filter(F.col("template").isin([t for t in sizes if sizes[t] == size])).select("template", F.explode(band_keys(size, F.col("found"))).alias("key")) for size in sorted(set(sizes.values()))]
+    holders: dict[int, list[int]] = {}
+    for part in by_size:
+        for row in part.collect():  # BANDS keys for each template
+            holders.setdefault(row.key, []).append(row.template)
+    keys = list(holders)
+    templates_of = F.map_from_arrays(F.lit(keys), F.array(*[F.lit(holders[key]) for key in keys]))
+
     placed = F.transform(shingles(text_column(docs)), lambda h, i: F.struct(i.alias("at"), h.alias("h")))
     hits = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.filter(placed, lambda x: x["h"].isin(vocabulary)).alias("hits")).filter(F.size("hits") > 0)
-    each = hits.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", F.explode("hits").alias("hit")).select("row", "doc_id", "hit.at", "hit.h")
+    windows = F.flatten(F.array(*[window_keys(F.col("hits"), size, min(int(-(-wanted[t] * containment // 1)) for t in sizes if sizes[t] == size)) for size in sorted(set(sizes.values()))]))
+    matched = F.filter(windows, lambda key: key.isin(keys))
+    found = F.array_distinct(F.flatten(F.transform(matched, lambda key: F.element_at(templates_of, key))))
+    candidates = hits.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", "hits", F.explode(found).alias("template"))
+    each = candidates.select("row", "doc_id", "template", F.explode("hits").alias("hit")).select("row", "doc_id", "template", "hit.at", "hit.h")
     # Two ranges of starts that overlap by half: starts no further apart than the drift share one.
     nearest = F.floor((F.col("at") - F.col("place")) / F.col("drift"))
-    votes = each.join(known, "h").withColumn("start", F.explode(F.array(nearest, nearest - 1)))
+    votes = each.join(known, ["template", "h"]).withColumn("start", F.explode(F.array(nearest, nearest - 1)))
     counted = votes.groupBy("row", "doc_id", "template", "license", "wanted", "start").agg(F.size(F.collect_set("h")).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
     notices = counted.withColumn("share", F.col("n") / F.col("wanted")).filter(F.col("share") >= containment)
     found = notices.groupBy("row", "doc_id").agg(F.collect_set(F.struct("license", "wanted", "first", "last", "share")).alias("found"))
