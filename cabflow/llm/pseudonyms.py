@@ -187,6 +187,7 @@ def secret(text: str, key: bytes, back: bool = False) -> str | None:
 
 # What a value looks like, before it is validated. Order decides where two fit.
 # A card number may stand anywhere in a run of digit groups, so its pattern takes the whole run.
+# Dots count as separators between groups of four digits alone, so a fraction isn't joined with what stands before its point.
 KINDS: dict[str, tuple[str, Callable[..., str | None]]] = {
     "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", mail),
     "secret": (r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9])", secret),
@@ -194,8 +195,8 @@ KINDS: dict[str, tuple[str, Callable[..., str | None]]] = {
     "address": (r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])", address),
     "day": (r"(?<![0-9/.-])(?:[0-9]{4}([/.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([/.-])[0-9]{1,2}\2[0-9]{4})(?![0-9]|[/.-][0-9])", day),
     "social": (r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])", social_number),
-    "card": (r"(?<![0-9+-])[0-9](?:[ -]?[0-9]){12,}", card),
-    "phone": (r"\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9(])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])|(?<![0-9-])[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9]|-[0-9])", phone),
+    "card": (r"(?<![0-9])[0-9](?:(?:[ \u00a0\u202f-]|(?<=[0-9]{4})(?<![0-9]{5})\.(?=[0-9]{4}(?![0-9])))?[0-9]){12,}", card),
+    "phone": (r"\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9(])\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])|(?<![0-9-])[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9]|-[0-9])|(?<![0-9-])0[0-9]{2,4}[ -][0-9]{3,4}[ -][0-9]{3,4}(?![0-9]|-[0-9])", phone),
 }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,6 @@ from cabflow.llm.toxicity import fit_toxicity, score_toxicity
 from cabflow.session import new_work_dir
 from cabflow.sources.tables import read_table
 
-# Key of the pseudonyms when a job is run without one of its own.
-DEFAULT_KEY = "corpus pseudonyms"
-
 
 def fold(parts: int) -> Column:
     """A stable number below ``parts`` for each doc_id, to hold out documents by."""
@@ -64,9 +63,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_groups(documents(spark, data_dir))
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with personal values replaced by linked pseudonyms."""
-    return pseudonymise(documents(spark, data_dir), DEFAULT_KEY)
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal values replaced by linked pseudonyms.
+
+    Without a ``key`` a random one is drawn, so that runs can't be linked or undone.
+    """
+    return pseudonymise(documents(spark, data_dir), key or secrets.token_hex(32))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
