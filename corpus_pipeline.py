@@ -7,6 +7,8 @@ documents of the next stage.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.llm.common import saved
@@ -14,7 +16,7 @@ from cabflow.llm.exact_dedup import drop_exact_copies
 from cabflow.llm.near_dedup import drop_near_copies
 from cabflow.llm.packing import pack_documents
 from cabflow.llm.pseudonyms import pseudonymise
-from cabflow.llm.queries import DEFAULT_KEY, documents
+from cabflow.llm.queries import documents
 from cabflow.llm.token_files import tokenizer_file
 from cabflow.llm.toxicity import drop_toxic
 from cabflow.sources.tables import read_table
@@ -32,8 +34,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_near_copies(docs)
 
 
-def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pseudonymise(docs, DEFAULT_KEY).select(*docs.columns)
+def with_pseudonyms(spark: SparkSession, docs: DataFrame, sf_dir: str, key: str | None = None) -> DataFrame:
+    """Without a ``key`` a random one is drawn, so that runs can't be linked or undone."""
+    return pseudonymise(docs, key or secrets.token_hex(32)).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +52,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages, from the table ``documents`` to its batches."""
+def run(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
+    """All stages, from the table ``documents`` to its batches; ``key`` is that of the pseudonyms."""
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        options = {"key": key} if stage is with_pseudonyms else {}
+        docs = saved(stage(spark, docs, sf_dir, **options), name.replace(" ", "-"))
     return docs
