@@ -84,17 +84,18 @@ def repair_trips(
     return typed.select(*[repaired.get(c, F.col(c)).alias(c) for c in S.TRIP_COLUMNS], *keep)
 
 
-def _missing_point(lon: str, lat: str) -> Column:
+def missing_point(lon: str, lat: str) -> Column:
+    """Longitude and latitude are both NULL or 0."""
     zero = F.lit(0)
     return (F.coalesce(F.col(lon), zero) == zero) & (F.coalesce(F.col(lat), zero) == zero)
 
 
 def missing_pickup_point() -> Column:
-    return _missing_point("pickup_longitude", "pickup_latitude")
+    return missing_point("pickup_longitude", "pickup_latitude")
 
 
 def missing_dropoff_point() -> Column:
-    return _missing_point("dropoff_longitude", "dropoff_latitude")
+    return missing_point("dropoff_longitude", "dropoff_latitude")
 
 
 def drop_missing_pickup(trips: DataFrame) -> DataFrame:

@@ -68,6 +68,14 @@ def check_non_zero(df: DataFrame, column: str) -> DataFrame:
     return df.filter(non_zero_violation(column))
 
 
+def accepted_vendor_violation(column: str = "vendor_id") -> Column:
+    return accepted_values_violation(column, S.ACCEPTED_VENDORS)
+
+
+def passenger_range_violation(column: str = "passenger_count") -> Column:
+    return between_violation(column, *S.PASSENGER_RANGE)
+
+
 def expression_violation(expression: str) -> Column:
     """The expression is false (NULL passes)."""
     return ~F.coalesce(F.expr(expression), F.lit(True))
@@ -112,8 +120,8 @@ def row_checks() -> dict[str, Column]:
     checks = {f"not_null_{c}": F.col(c).isNull() for c in S.TRIP_COLUMNS if c != "passenger_count"}
     checks |= {f"non_zero_{c}": non_zero_violation(c) for c in S.COORDINATES}
     return checks | {
-        "accepted_vendor_id": accepted_values_violation("vendor_id", S.ACCEPTED_VENDORS),
-        "between_passenger_count": between_violation("passenger_count", *S.PASSENGER_RANGE),
+        "accepted_vendor_id": accepted_vendor_violation(),
+        "between_passenger_count": passenger_range_violation(),
         "pickup_before_dropoff": expression_violation("tpep_dropoff_datetime >= tpep_pickup_datetime"),
     }
 

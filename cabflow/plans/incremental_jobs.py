@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.plans import pipeline
+from cabflow.plans import pipeline, revenue
 from cabflow.session import configure, new_work_dir
 from cabflow.sources.tables import read_raw
+from cabflow.sources.versions import TableLog
 
 
 def replay_loads_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +23,10 @@ def passenger_mean_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     _, log = pipeline.replay_loads(spark, read_raw(spark, data_dir), new_work_dir(spark, "replay"))
     return spark.createDataFrame(log, "created_timestamp timestamp_ntz, mean_before decimal(11,1), zero_counts bigint")
+
+
+def weekly_revenue_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load added to and corrected in the trips and revenue of each week."""
+    log = TableLog(spark, new_work_dir(spark, "revenue"))
+    revenue.update_weekly_revenue(log, read_raw(spark, data_dir))
+    return log.read(revenue.WEEKLY_REVENUE)

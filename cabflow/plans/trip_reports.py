@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cabflow import schemas as S
 from cabflow.functions.keys import location_key, trip_key
 from cabflow.functions.measures import trip_duration_minutes, trip_speed
-from cabflow.operators import analytics, cleaning, history, star
+from cabflow.operators import analytics, cleaning, flows, history, star
+from cabflow.operators.sql_rules import register_rules
 from cabflow.plans.star_jobs import staged_trips, write_staging
 from cabflow.session import configure
-from cabflow.sources.tables import read_raw
+from cabflow.sources.tables import read_raw, read_table
 
 
 def _typed_stamped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +131,39 @@ def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
     staged = write_staging(spark, data_dir)
     return predict_missing_durations(staged, _typed_stamped(spark, data_dir))
+
+
+def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most trips under way at the same moment, for fleet planning."""
+    return flows.peak_trips(staged_trips(spark, data_dir))
+
+
+# The rules are called by the names that ``register_rules`` gives them.
+CLEAN_TRACKED_TRIPS = """
+WITH typed AS (
+  SELECT trip_no, CAST(pickup_datetime AS TIMESTAMP_NTZ) AS started, CAST(dropoff_datetime AS TIMESTAMP_NTZ) AS ended,
+         CAST(nanvl(trip_distance, NULL) AS DECIMAL(10,2)) AS miles,
+         CAST(nanvl(pickup_longitude, NULL) AS DECIMAL(18,15)) AS from_lon, CAST(nanvl(pickup_latitude, NULL) AS DECIMAL(18,15)) AS from_lat,
+         CAST(nanvl(dropoff_longitude, NULL) AS DECIMAL(18,15)) AS to_lon, CAST(nanvl(dropoff_latitude, NULL) AS DECIMAL(18,15)) AS to_lat
+  FROM {trips}
+), repaired AS (
+  SELECT *, repair_pickup(started, ended, miles) AS pickup_datetime, repair_dropoff(started, ended, miles) AS dropoff_datetime,
+         repair_distance(miles, from_lon, from_lat, to_lon, to_lat) AS distance
+  FROM typed
+  WHERE NOT missing_point(from_lon, from_lat) AND NOT missing_point(to_lon, to_lat)
+), timed AS (
+  SELECT *, trip_minutes(pickup_datetime, dropoff_datetime) AS trip_duration_minutes FROM repaired
+)
+SELECT trip_no, pickup_datetime, dropoff_datetime, CAST(distance AS DOUBLE) AS trip_distance, trip_duration_minutes,
+       CAST(trip_speed(distance, trip_duration_minutes) AS DOUBLE) AS trip_speed_mph,
+       NOT (is_missing(from_lon) OR is_missing(from_lat) OR is_missing(to_lon) OR is_missing(to_lat)
+            OR is_zero(from_lon) OR is_zero(from_lat) OR is_zero(to_lon) OR is_zero(to_lat)
+            OR ends_before_start(pickup_datetime, dropoff_datetime)) AS passes_checks
+FROM timed
+"""
+
+
+def clean_tracked_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of tracked vehicles, cleaned and checked in SQL by the same rules as the raw trips."""
+    register_rules(spark)
+    return spark.sql(CLEAN_TRACKED_TRIPS, trips=read_table(spark, data_dir, "tracked_trips"))
