@@ -157,8 +157,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, steps: int =
     return at
 
 
-def choose_stems(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> list[str]:
-    """Stems that mark toxic texts, strongest first, none the start of another.
+def choose_stems(counts: list[tuple[str, int, int]], toxic: int, clean: int, most: int = MOST_STEMS) -> list[str]:
+    """At most ``most`` stems that mark toxic texts, strongest first, none the start of another.
 
     ``counts`` has the toxic and clean documents with each candidate.
     """
@@ -172,14 +172,17 @@ def choose_stems(counts: list[tuple[str, int, int]], toxic: int, clean: int) ->
     for *_, stem in sorted(rated):
         if not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
             chosen.append(stem)
-        if len(chosen) == MOST_STEMS:
+        if len(chosen) == most:
             break
     return chosen
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, use: Column, label: str = "toxic", limit: int = TRAINING_ROWS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, use: Column, label: str = "toxic", limit: int = TRAINING_ROWS, most_stems: int = MOST_STEMS) -> ToxicityModel:
     """Learn stems and weights from a bounded sample of the labelled documents that ``use`` allows.
 
+    The sample has at most ``limit`` documents and the lexicon at most ``most_stems``
+    stems, chosen from the fifty times as many that tell toxic texts best from others.
+
     With no labelled toxic document the lexicon is empty, and every text gets
     the same low score.
     """
@@ -195,9 +198,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, use: Column, label: str = "
         sample.select("label", F.explode(F.array_distinct(F.flatten(starts))).alias("stem")).groupBy("stem")
         .agg(F.count_if(toxic).alias("bad"), F.count_if(~toxic).alias("good"))
         .filter(F.col("bad") >= max(4, totals.get(1, 0) // 100)).filter("bad > good")
-        .orderBy(F.desc(F.col("bad") / (F.col("good") + 1)), "stem").limit(50 * MOST_STEMS).collect()
+        .orderBy(F.desc(F.col("bad") / (F.col("good") + 1)), "stem").limit(50 * most_stems).collect()
     )
-    stems = choose_stems([(r.stem, r.bad, r.good) for r in counts], totals.get(1, 0), totals.get(0, 0))
+    stems = choose_stems([(r.stem, r.bad, r.good) for r in counts], totals.get(1, 0), totals.get(0, 0), most_stems)
     reader = context_rows(stems)
     rows = sorted(sample.mapInArrow(reader, "doc_id long, label int, scores array<double>").collect())
     sample.unpersist()
