@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.plans import pipeline, revenue
+from cabflow.plans import pipeline, quality_history, revenue
 from cabflow.session import configure, new_work_dir
 from cabflow.sources.tables import read_raw
 from cabflow.sources.versions import TableLog
@@ -30,3 +30,11 @@ def weekly_revenue_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     log = TableLog(spark, new_work_dir(spark, "revenue"))
     revenue.update_weekly_revenue(log, read_raw(spark, data_dir))
     return log.read(revenue.WEEKLY_REVENUE)
+
+
+def quality_suite_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All declared checks after every load, and what each load changed in them."""
+    log = TableLog(spark, new_work_dir(spark, "quality"))
+    quality_history.update_quality_history(log, read_raw(spark, data_dir))
+    results = log.read(quality_history.QUALITY_BY_LOAD)
+    return spark.createDataFrame([], quality_history.RESULT_SCHEMA) if results is None else results
