@@ -9,8 +9,10 @@ from cabflow import schemas as S
 from cabflow.functions.calendar import date_key, pickup_date
 from cabflow.functions.keys import location_key
 from cabflow.operators import quality, reports, star
+from cabflow.plans.pipeline import STAR_BUILDERS
 from cabflow.plans.star_jobs import staged_trips, write_staging
-from cabflow.session import configure
+from cabflow.session import configure, new_work_dir
+from cabflow.sources.tables import write_table
 
 
 def star_tables(trips: DataFrame) -> dict[str, DataFrame]:
@@ -30,14 +32,22 @@ def star_tables(trips: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def quality_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 87 declared checks, one result row each, failing or not.
+def written_star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """``star_tables`` with staging and the dimensions written once, as several checks read each.
 
-    Staging is written once and every table of the suite derives from that
-    written copy, so the raw table is cleaned a single time.
+    The fact stays a projection of the written staging table: each check of it
+    reads only the columns that its key is made of.
     """
     trips = write_staging(spark, data_dir)
-    return quality.quality_report(star_tables(trips))
+    dims = {name: write_table(STAR_BUILDERS[name](trips), new_work_dir(spark, name)) for name in star.DIM_KEYS}
+    fact = star.fact_trips(trips)
+    report = reports.trip_volume_growth(fact, dims[S.DIM_DATE])
+    return {S.STAGING_TABLE: trips, S.CORE_TABLE: trips, **dims, S.FACT_TRIPS: fact, S.GROWTH_VIEW: report}
+
+
+def quality_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 87 declared checks, one result row each, failing or not."""
+    return quality.quality_report(written_star_tables(spark, data_dir))
 
 
 def check_not_null_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +116,7 @@ def check_unique_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame
 
 def check_fact_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact key values with no dimension row, and the fact rows holding each."""
-    trips = write_staging(spark, data_dir)
-    tables = star_tables(trips)
+    tables = star_tables(write_staging(spark, data_dir))
     fact = tables[S.FACT_TRIPS]
     parts = []
     for column, dim, parent_column in (
