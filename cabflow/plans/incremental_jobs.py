@@ -29,7 +29,8 @@ def weekly_revenue_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each load added to and corrected in the trips and revenue of each week."""
     log = TableLog(spark, new_work_dir(spark, "revenue"))
     revenue.update_weekly_revenue(log, read_raw(spark, data_dir))
-    return log.read(revenue.WEEKLY_REVENUE)
+    results = log.read(revenue.WEEKLY_REVENUE)
+    return spark.createDataFrame([], revenue.RESULT_SCHEMA) if results is None else results
 
 
 def quality_suite_by_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,10 @@ TRIP_TOTALS = "trip_totals"
 WEEKLY_REVENUE = "weekly_revenue"
 MARK = "revenue_mark"
 WEEK = ["year_num", "week_num"]
+RESULT_SCHEMA = (
+    "created_timestamp timestamp_ntz, year_num int, week_num int, new_trips bigint, corrected_trips bigint, "
+    "revenue_change decimal(20,2), trips_to_date bigint, revenue_to_date decimal(20,2)"
+)
 TRIP_TOTAL_COLUMNS = [*S.NATURAL_KEY, S.LOAD_STAMP, "total_amount"]
 
 
