@@ -22,7 +22,7 @@ def passenger_mean_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     staging is built load by load."""
     configure(spark)
     _, log = pipeline.replay_loads(spark, read_raw(spark, data_dir), new_work_dir(spark, "replay"))
-    return spark.createDataFrame(log, "created_timestamp timestamp_ntz, mean_before decimal(11,1), zero_counts bigint")
+    return spark.createDataFrame(log, pipeline.REPLAY_SCHEMA)
 
 
 def weekly_revenue_by_load(spark: SparkSession, data_dir: str) -> DataFrame:

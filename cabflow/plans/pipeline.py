@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow import schemas as S
-from cabflow.operators import cleaning, incremental, star
+from cabflow.operators import cleaning, incremental, replay, star
 from cabflow.session import configure, new_work_dir
 from cabflow.sources.tables import path_exists, write_table
 
 
+REPLAY_SCHEMA = "created_timestamp timestamp_ntz, mean_before decimal(11,1), zero_counts bigint"
+
+
 def read_if_exists(spark: SparkSession, path: str | None) -> DataFrame | None:
     """A table folder read back, or None when it does not exist (yet).
 
@@ -128,40 +131,22 @@ def refresh_star(
 def replay_loads(
     spark: SparkSession, raw: DataFrame, work_dir: str
 ) -> tuple[DataFrame, list[tuple]]:
-    """Rebuild staging by applying every load, in stamp order, as its own
+    """Rebuild staging as if every load, in stamp order, had been its own
     incremental run; the first load builds the table.
 
     Returns the final staging table and, per load, (stamp, passenger mean used,
-    zero counts in the cleaned increment). Loads are few (one per ingest run),
-    so the loop runs on the driver; each step is a Spark job.
+    zero counts in the cleaned increment). All loads are cleaned in one pass, so
+    the work grows with the rows and not with the rows times the loads.
     """
     configure(spark)
-    stamps = [r[0] for r in raw.select(S.LOAD_STAMP).where(F.col(S.LOAD_STAMP).isNotNull()).distinct().orderBy(S.LOAD_STAMP).collect()]
-    previous_path = None
-    current = None
-    log = []
-    for i, stamp in enumerate(stamps):
-        upto = raw.filter(F.col(S.LOAD_STAMP) <= F.lit(stamp))
-        previous = read_if_exists(spark, previous_path)
-        mark = incremental.high_water_mark(previous)
-        typed = cleaning.cast_trips(incremental.rows_after_mark(upto.select(*S.RAW_COLUMNS), mark))
-        typed = typed.withColumn("__zero_count", F.col("passenger_count") == 0)
-        mean = cleaning.passenger_mean(previous, typed)
-        increment = cleaning.clean_trips(typed, mean, keep=("__zero_count",))
-        path = f"{work_dir.rstrip('/')}/load={i:05d}"
-        inc_path = f"{work_dir.rstrip('/')}/increment={i:05d}"
-        increment = write_table(increment, inc_path)
-        zero_counts = increment.filter(F.col("__zero_count")).count()
-        nxt = incremental.upsert(
-            previous.select(*S.TRIP_COLUMNS) if previous is not None else None,
-            increment.select(*S.TRIP_COLUMNS),
-            S.NATURAL_KEY,
-            increment_rows=increment.count(),
-        )
-        current = write_table(nxt.select(*S.TRIP_COLUMNS), path)
-        previous_path = path
-        log.append((stamp, mean, zero_counts))
-    return current, log
+    typed = cleaning.cast_trips(cleaning.stamped(raw.select(*S.RAW_COLUMNS)))
+    versions = write_table(replay.versions_by_load(typed), f"{work_dir.rstrip('/')}/versions")
+    count = F.col("passenger_count").cast(S.CLEAN_PASSENGERS)
+    positive = F.when(count > 0, count)
+    own = typed.groupBy(S.LOAD_STAMP).agg(F.sum(positive).alias("total"), F.count(positive).alias("n"))
+    log = replay.means_in_order(own.orderBy(S.LOAD_STAMP).collect(), replay.passenger_changes(versions).toLocalIterator())
+    means = spark.createDataFrame(log, REPLAY_SCHEMA)
+    return write_table(replay.latest_trips(versions, means), f"{work_dir.rstrip('/')}/staging"), log
 
 
 def month_of(ts_column: str = "tpep_pickup_datetime"):

@@ -24,3 +24,21 @@ def test_replay_takes_each_mean_from_the_loads_before(spark, workdir):
     assert log == [(LOAD_1, Decimal("1.5"), 1), (LOAD_2, Decimal("1.5"), 1)]
     counts = {r.tpep_pickup_datetime.hour: r.passenger_count for r in staged.collect()}
     assert counts == {1: Decimal("1.0"), 2: Decimal("1.5"), 3: Decimal("1.5"), 4: Decimal("5.0")}
+
+
+def jobs_of_replay(spark, raw, folder):
+    context = spark.sparkContext
+    context.setJobGroup(folder, "replay")
+    try:
+        staged, log = pipeline.replay_loads(spark, raw, folder)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(folder)), staged, log
+
+
+def test_more_loads_take_no_more_jobs(spark, workdir):
+    at = lambda i: {"tpep_pickup_datetime": dt.datetime(2016, 1, 4, i), "created_timestamp": LOAD_1 + dt.timedelta(days=i)}
+    few, _, _ = jobs_of_replay(spark, raw_df(spark, *[row(**at(i)) for i in range(2)]), os.path.join(workdir, "few"))
+    many, staged, log = jobs_of_replay(spark, raw_df(spark, *[row(**at(i)) for i in range(9)]), os.path.join(workdir, "many"))
+    assert len(log) == staged.count() == 9
+    assert many <= few + 2
