@@ -42,3 +42,13 @@ def test_more_loads_take_no_more_jobs(spark, workdir):
     many, staged, log = jobs_of_replay(spark, raw_df(spark, *[row(**at(i)) for i in range(9)]), os.path.join(workdir, "many"))
     assert len(log) == staged.count() == 9
     assert many <= few + 2
+
+
+def test_the_mean_decides_between_versions_that_differ_in_passengers_first(spark, workdir):
+    at = {"tpep_pickup_datetime": dt.datetime(2016, 1, 4, 5)}
+    later = {"created_timestamp": LOAD_2}
+    for known, mean, kept in (("2", "3.0", "2.0"), ("4", "3.0", "3.0")):
+        raw = raw_df(spark, row(passenger_count="3"), row(passenger_count="0", **later, **at), row(passenger_count=known, **later, **at))
+        staged, log = pipeline.replay_loads(spark, raw, os.path.join(workdir, known))
+        assert log[1] == (LOAD_2, Decimal(mean), int(kept == mean))
+        assert {r.passenger_count for r in staged.filter("hour(tpep_pickup_datetime) = 5").collect()} == {Decimal(kept)}
