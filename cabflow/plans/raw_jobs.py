@@ -192,10 +192,19 @@ def check_unique_trip_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.groupBy(*S.NATURAL_KEY).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
 
 
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """Rows that occur more than once, with their number of ``copies``.
+
+    Hashes are counted first, so tasks hold whole rows only where a hash repeats.
+    """
+    hashed = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
+    again = hashed.groupBy("row_hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("row_hash")
+    candidates = hashed.join(again, "row_hash", "left_semi")
+    return candidates.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+
+
 def exact_duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows repeated in every column (NULL equal to NULL) and how often."""
-    raw = _raw(spark, data_dir)
-    grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
-    return grouped.select(
+    return repeated_rows(_raw(spark, data_dir)).select(
         "source_file", "vendorid", "tpep_pickup_datetime", "pickup_longitude", "pickup_latitude", S.LOAD_STAMP, "copies"
     )
