@@ -19,6 +19,16 @@ def _valid_pickups(trips: DataFrame) -> DataFrame:
     return trips.filter(lon.isNotNull() & lat.isNotNull() & (lon != 0) & (lat != 0))
 
 
+# A task goes over its points again in every iteration, so it gets no more than this.
+POINTS_PER_TASK = 1_000_000
+
+
+def spread_points(points: DataFrame, most: int = POINTS_PER_TASK) -> DataFrame:
+    """Points in at least as many partitions as give each about ``most`` of them."""
+    needed = -(-points.count() // most)
+    return points.repartition(needed) if needed > points.rdd.getNumPartitions() else points
+
+
 def pickup_hotspots(spark: SparkSession, trips: DataFrame, k: int = 8, seed: int = 7, tol: float = 1e-7, max_iter: int = 100) -> DataFrame:
     """k-means clusters of pickup points: centre and trips per cluster.
 
@@ -30,7 +40,7 @@ def pickup_hotspots(spark: SparkSession, trips: DataFrame, k: int = 8, seed: int
         F.col("pickup_longitude").cast(T.DoubleType()).alias("lon"),
         F.col("pickup_latitude").cast(T.DoubleType()).alias("lat"),
     )
-    features = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points)
+    features = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(spread_points(points))
     model = KMeans(k=k, seed=seed, tol=tol, maxIter=max_iter, featuresCol="features", predictionCol="cluster_id").fit(features)
     counts = model.transform(features).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("trips"))
     centres = spark.createDataFrame(
