@@ -82,6 +82,27 @@ class Remembered:
         return [b"".join(map(value, found)) for found in texts]
 
 
+class Known(dict):
+    """Encoded words by word, each worked out when it is first looked up.
+
+    Bounded: when it is full, all words become old ones, and the old ones before them are let go.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], size: int = 300_000):
+        self.encode, self.size = encode, size
+        self.old: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        value = self.old.get(word)
+        if value is None:
+            value = self.encode(word)
+        if len(self) >= self.size:
+            self.old = dict(self)
+            self.clear()
+        self[word] = value
+        return value
+
+
 def strings(batch: pa.RecordBatch, column: str) -> list[str]:
     return [x or "" for x in batch.column(column).to_pylist()]
 

@@ -4,17 +4,19 @@ The tokenizer works on lower-case runs of letters, single digits and runs of
 other signs, drops white space and never joins two runs. So a text's ids are
 those of its runs in a row. Each worker has the tokenizers library encode a run
 once and remembers the result, since most runs of a text have come before.
+Texts in plain ASCII are cut by a simpler pattern that gives the same runs sooner.
 """
 
 from __future__ import annotations
 
 import functools
+import re
 import unicodedata
 from struct import pack
 
 import regex
 
-from cabflow.llm.common import Remembered
+from cabflow.llm.common import Known
 
 # Unicode white space, as the tokenizers split on it.
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -22,6 +24,9 @@ WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u2
 # The runs that the tokenizer file names.
 RUN = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE_SPACE}\p{{L}}\p{{N}}]+")
 
+# The same runs in a lower-case ASCII text.
+ASCII_RUN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
+
 
 def byte_signs() -> list[str]:
     """The printable sign that stands for each byte in a byte-level vocabulary.
@@ -45,16 +50,22 @@ class WordTokens:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.signs = dict(enumerate(byte_signs()))
-        self.known = Remembered(self._encode_runs)
+        self.known = Known(self._encode_run)
 
-    def _encode_runs(self, runs: list[str]) -> list[bytes]:
-        signs, tokenize = self.signs, self.model.tokenize
+    def _encode_run(self, run: str) -> bytes:
         # Latin-1 turns each UTF-8 byte into the code point of its number; printable ASCII stands for itself.
-        plain = [run if run.isascii() and run.isprintable() else run.encode().decode("latin-1").translate(signs) for run in runs]
-        return [pack(f"<{len(found)}I", *[token.id for token in found]) for found in map(tokenize, plain)]
+        plain = run if run.isascii() and run.isprintable() else run.encode().decode("latin-1").translate(self.signs)
+        found = self.model.tokenize(plain)
+        return pack(f"<{len(found)}I", *[token.id for token in found])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return self.known.joined([RUN.findall(normalised(text)) for text in texts])
+        value = self.known.__getitem__
+        return [b"".join(map(value, runs(normalised(text)))) for text in texts]
+
+
+def runs(text: str) -> list[str]:
+    """The runs of a normalised text."""
+    return (ASCII_RUN if text.isascii() else RUN).findall(text)
 
 
 def normalised(text: str) -> str:
