@@ -195,3 +195,10 @@ def test_sentinel_keys_collapse(spark):
     out = cleaning.build_staging(raw_df(spark, a, b))
     assert out.count() == 1
     assert out.select(F.col("tpep_pickup_datetime")).first()[0] == SENTINEL
+
+
+def test_further_loads_build_no_rule_anew(spark, monkeypatch):
+    typed = cleaning.cast_trips(raw_df(spark, row(passenger_count="0")))
+    cleaning.clean_trips(typed, 1)
+    monkeypatch.setattr(cleaning, "repair_distance", None)
+    assert [float(r.passenger_count) for r in cleaning.clean_trips(typed, 3).collect()] == [3.0]
