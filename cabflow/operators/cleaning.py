@@ -107,7 +107,7 @@ def repair_trips(
 
 def missing_point(lon: str, lat: str) -> Column:
     """Longitude and latitude are both NULL or 0."""
-    zero = F.lit(0)
+    zero = F.lit(0).cast(S.COORD)
     return (F.coalesce(F.col(lon), zero) == zero) & (F.coalesce(F.col(lat), zero) == zero)
 
 

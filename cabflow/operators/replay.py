@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cabflow import schemas as S
 from cabflow.operators import cleaning
+from cabflow.operators.common import latest_per_key
 
 COUNT = "passenger_count"
 OTHERS = [c for c in S.TRIP_COLUMNS if c not in S.NATURAL_KEY and c not in (S.LOAD_STAMP, "total_amount")]
@@ -52,14 +53,22 @@ def versions_by_load(typed: DataFrame) -> DataFrame:
     """One row per trip and load that holds it: its best version with known passengers,
     its best one with zero passengers, and the next load that holds the trip.
 
-    The rows are dealt by trip once, for the grouping and the window alike.
+    The rows are dealt by trip and sorted once, for all windows alike. Versions are
+    compared column by column, and only the best ones are put together as values.
     """
     zero = F.coalesce(F.col(COUNT) == 0, F.lit(False))
     repaired = cleaning.repair_trips(typed.withColumn("zero", zero), None, keep=("zero",))
     kept = cleaning.drop_missing_dropoff(cleaning.drop_missing_pickup(repaired)).repartition(*S.NATURAL_KEY)
-    version = ranked(F.col(COUNT))
-    best = kept.groupBy(*S.NATURAL_KEY, S.LOAD_STAMP).agg(
-        F.min(F.when(~F.col("zero"), version)).alias("known"), F.min(F.when(F.col("zero"), version)).alias("estimated")
+    winners = latest_per_key(kept, [*S.NATURAL_KEY, S.LOAD_STAMP, "zero"], cleaning.version_order())
+    version = winners.select(*S.NATURAL_KEY, S.LOAD_STAMP, "zero", ranked(F.col(COUNT)).alias("version"))
+    # Of the at most two versions in a load, the one with known passengers comes first.
+    of_load = Window.partitionBy(*S.NATURAL_KEY, S.LOAD_STAMP).orderBy("zero")
+    both = version.withColumn("place", F.row_number().over(of_load)).withColumn("second", F.lead("version").over(of_load))
+    best = both.filter("place = 1").select(
+        *S.NATURAL_KEY,
+        S.LOAD_STAMP,
+        F.when(~F.col("zero"), F.col("version")).alias("known"),
+        F.when(F.col("zero"), F.col("version")).otherwise(F.col("second")).alias("estimated"),
     )
     following = F.lead(S.LOAD_STAMP).over(Window.partitionBy(*S.NATURAL_KEY).orderBy(S.LOAD_STAMP))
     rival, least = F.col(f"known.{COUNT}"), F.lit(Decimal("-9999999999.9"))

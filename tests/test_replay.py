@@ -4,8 +4,10 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from cabflow.operators import cleaning, replay
 from cabflow.plans import pipeline
 from tests.rows import LOAD_1, raw_df, row
+from tests.test_plans import plan_text
 
 LOAD_2 = LOAD_1 + dt.timedelta(days=3)
 
@@ -52,3 +54,8 @@ def test_the_mean_decides_between_versions_that_differ_in_passengers_first(spark
         staged, log = pipeline.replay_loads(spark, raw, os.path.join(workdir, known))
         assert log[1] == (LOAD_2, Decimal(mean), int(kept == mean))
         assert {r.passenger_count for r in staged.filter("hour(tpep_pickup_datetime) = 5").collect()} == {Decimal(kept)}
+
+
+def test_versions_of_a_load_are_found_without_aggregating_values(spark):
+    typed = cleaning.cast_trips(raw_df(spark, row(), row(vendorid="2")))
+    assert "SortAggregate" not in plan_text(replay.versions_by_load(typed))
