@@ -32,7 +32,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 
     The files survive lost executors and cut the lineage of what follows.
     """
-    return write_table(df, new_work_dir(df.sparkSession, label))
+    return write_table(df, new_work_dir(df.sparkSession, label), compression=None)
 
 
 def shuffle_width(spark: SparkSession) -> int:

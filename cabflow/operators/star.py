@@ -15,7 +15,6 @@ from cabflow.functions.calendar import date_key, iso_week, iso_year, pickup_date
 from cabflow.functions.keys import location_key, trip_key
 from cabflow.functions.measures import trip_duration_minutes, trip_speed
 from cabflow.functions.names import payment_type_name, vendor_name
-from cabflow.operators.common import latest_per_key
 
 DIM_KEYS = {
     S.DIM_DATE: "date_id",
@@ -55,19 +54,24 @@ def dim_date(trips: DataFrame) -> DataFrame:
 def dim_location(trips: DataFrame) -> DataFrame:
     """One row per route (hash of the four coordinates; NULL is one value).
 
-    Trips are first reduced to one row per distinct coordinate set with its
-    latest stamp (a partial aggregate, so a hot route costs one row per map
-    task). For the NULL id several coordinate sets compete: the latest wins,
-    ties by coordinates ascending with NULLs last.
+    Trips are reduced to one row per distinct coordinate set with its latest stamp (a
+    partial aggregate, so a hot route costs one row per map task). All sets that lack a
+    coordinate share the NULL id and form one group: the latest wins, ties by
+    coordinates ascending with NULLs last.
     """
-    routes = (
-        trips.groupBy(*S.COORDINATES)
-        .agg(F.max(S.LOAD_STAMP).alias("updated_ts"))
-        .withColumn("location_id", location_key())
+    complete = F.lit(True)
+    for c in S.COORDINATES:
+        complete = complete & F.col(c).isNotNull()
+    latest_first = F.struct(
+        F.col(S.LOAD_STAMP).isNull().alias("unstamped"),
+        (-F.unix_micros(F.col(S.LOAD_STAMP).cast("timestamp"))).alias("age"),
+        *[field for c in S.COORDINATES for field in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))],
+    )
+    routes = trips.groupBy(*[F.when(complete, F.col(c)).alias(f"route_{c}") for c in S.COORDINATES]).agg(
+        F.max(S.LOAD_STAMP).alias("updated_ts"), F.min(F.when(~complete, latest_first)).alias("partial")
     )
-    order = [F.col("updated_ts").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in S.COORDINATES]]
-    best = latest_per_key(routes, ["location_id"], order)
-    return best.select("location_id", *S.COORDINATES, "updated_ts")
+    best = routes.select(*[F.coalesce(f"route_{c}", f"partial.{c}").alias(c) for c in S.COORDINATES], "updated_ts")
+    return best.select(location_key().alias("location_id"), *S.COORDINATES, "updated_ts")
 
 
 def dim_payment_type(trips: DataFrame) -> DataFrame:

@@ -57,15 +57,19 @@ def read_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, S.RAW_TABLE).select(*S.RAW_COLUMNS)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, compression: str | None = "zstd") -> DataFrame:
     """Write ``df`` to a new Parquet folder and return the table read back.
 
     Tables are never overwritten in place: a new version goes to a new
     folder, which is only visible once Spark's commit protocol has written
     it completely, so a lost executor or a failed job leaves no half table.
-    Reading the result back also cuts the lineage for later steps.
+    Reading the result back also cuts the lineage for later steps. Hashed keys make
+    up most of a star table, and zstd nearly halves their hexadecimal text; without a
+    ``compression`` the session's own is used.
     """
     writer = df.write.mode("errorifexists")
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -1,17 +1,23 @@
 """How often trips are moved or sorted on the way to the tables."""
 
 from cabflow import schemas as S
-from cabflow.operators import cleaning
+from cabflow.operators import cleaning, star
 from cabflow.plans import warehouse
 from cabflow.sources.tables import folder_names, write_table
 from cabflow.sources.versions import TableLog
 from tests.rows import raw_df, row
+from tests.test_plans import plan_text
 
 
 def typed_trips(spark, workdir):
     return cleaning.cast_trips(write_table(raw_df(spark, row(), row(vendorid="2")), f"{workdir}/raw"))
 
 
+def test_routes_are_shuffled_once(spark, workdir):
+    trips = write_table(cleaning.clean_trips(typed_trips(spark, workdir), 1), f"{workdir}/trips")
+    assert plan_text(star.dim_location(trips)).count("Exchange") == 1
+
+
 def test_a_whole_table_is_written_where_its_rows_are(spark, workdir):
     trips = write_table(cleaning.clean_trips(typed_trips(spark, workdir), 1).coalesce(1), f"{workdir}/trips")
     before = spark.conf.get("spark.sql.shuffle.partitions")
