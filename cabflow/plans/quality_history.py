@@ -80,7 +80,8 @@ def faults_by_load(typed: DataFrame, mean) -> DataFrame:
     """
     marked = typed.withColumn(ESTIMATED, F.coalesce(F.col("passenger_count") == 0, F.lit(False)))
     repaired = cleaning.repair_trips(marked, mean, keep=(ESTIMATED,))
-    kept = cleaning.drop_missing_dropoff(cleaning.drop_missing_pickup(repaired))
+    # Dealt by trip before the sort, so a task sorts its share of the trips and not all that it has read.
+    kept = cleaning.drop_missing_dropoff(cleaning.drop_missing_pickup(repaired)).repartition(*S.NATURAL_KEY)
     winners = latest_per_key(kept, [*S.NATURAL_KEY, S.LOAD_STAMP], cleaning.version_order())
     return winners.select(*S.NATURAL_KEY, S.LOAD_STAMP, trip_faults().alias("faults"))
 

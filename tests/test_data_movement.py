@@ -2,7 +2,7 @@
 
 from cabflow import schemas as S
 from cabflow.operators import cleaning, star
-from cabflow.plans import warehouse
+from cabflow.plans import quality_history, warehouse
 from cabflow.sources.tables import folder_names, write_table
 from cabflow.sources.versions import TableLog
 from tests.rows import raw_df, row
@@ -18,6 +18,11 @@ def test_routes_are_shuffled_once(spark, workdir):
     assert plan_text(star.dim_location(trips)).count("Exchange") == 1
 
 
+def test_faults_are_sorted_only_after_trips_are_dealt(spark, workdir):
+    before_exchange = plan_text(quality_history.faults_by_load(typed_trips(spark, workdir), 1)).split("Exchange")[-1]
+    assert "Sort" not in before_exchange and "WindowGroupLimit" not in before_exchange
+
+
 def test_a_whole_table_is_written_where_its_rows_are(spark, workdir):
     trips = write_table(cleaning.clean_trips(typed_trips(spark, workdir), 1).coalesce(1), f"{workdir}/trips")
     before = spark.conf.get("spark.sql.shuffle.partitions")
